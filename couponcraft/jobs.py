@@ -17,7 +17,7 @@ from couponcraft.operators import (
     user_online,
     windows,
 )
-from couponcraft.plans import assemble
+from couponcraft.plans import assemble, metrics, model
 from couponcraft.sources.logs import Tables, load_tables
 
 
@@ -267,3 +267,39 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble.training_union(assemble.feature_tables(_tables(spark, data_dir)))
+
+
+# Model, scores and metrics ------------------------------------------------
+
+def exact_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of the shopper's feature-window redemption rate per labelled split."""
+    return metrics.redeem_rate_auc(_tables(spark, data_dir))
+
+
+def cv_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-round cross-validated AUC of the boosted-tree model, best round flagged."""
+    return model.trained_model(spark, _tables(spark, data_dir), data_dir).cv
+
+
+def train_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every distinct row to score, ordered by coupon then score."""
+    t = _tables(spark, data_dir)
+    return model.predictions(model.trained_model(spark, t, data_dir), t)
+
+
+def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.score_summary(train_score_rank(spark, data_dir))
+
+
+def score_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.min_max_scaled(train_score_rank(spark, data_dir))
+
+
+def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = model.trained_model(spark, _tables(spark, data_dir), data_dir)
+    return model.feature_scores(trained.model_path, spark, trained.features)
+
+
+def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model trained on split 1, round count and AUC measured on split 2."""
+    return model.holdout_auc(_tables(spark, data_dir))

@@ -23,17 +23,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting gets a fresh folder of its own; a cluster session without it is
     an error, because a machine-local folder does not survive executor loss.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: name a shared folder for checkpoints"
-            )
-        root = tempfile.mkdtemp(prefix="couponcraft-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir().rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="couponcraft-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
