@@ -107,7 +107,7 @@ def _merchant_coupon_shares(f: DataFrame) -> DataFrame:
 
 def merchant_coupon_ratio(f: DataFrame) -> DataFrame:
     """For redeemed shop-coupon pairs: the shop's redemption share as the
-    reference computes it (row counts) and the distinct-coupon share."""
+    legacy definition computes it (row counts) and the distinct-coupon share."""
     pairs = redeemed_merchant_coupon_pairs(f).select(S, M, C)
     return pairs.join(_merchant_coupon_shares(f), [S, M]).select(S, M, C, "ratio", "ratio_fixed")
 
@@ -148,6 +148,7 @@ def merchant_top_coupon_user(f: DataFrame) -> DataFrame:
     aggregate, so a busy shop never lands in one task."""
     coupon_counts = f.filter(F.col(C).isNotNull()).groupBy(S, M, C).agg(rows().alias("n"))
     user_counts = f.groupBy(S, M, U).agg(rows().alias("n"))
+
     def top(counts: DataFrame, key: str, name: str) -> DataFrame:
         best = F.min(F.struct((-F.col("n")).alias("neg"), F.col(key).alias("id"))).alias("t")
         return counts.groupBy(S, M).agg(best).select(
@@ -175,7 +176,7 @@ def approx_merchant_discount_quantiles(f: DataFrame, accuracy: int = 10_000) ->
 
 def merchant_family(f: DataFrame) -> DataFrame:
     """All shop features on each distinct (shopper, shop, coupon) of the
-    feature window, with the reference's guard rules: pair-attached values
+    feature window, with the legacy guard rules: pair-attached values
     are NULL unless the pair had a redemption."""
     base = f.select(S, U, M, C).distinct()
     shop = f.groupBy(S, M).agg(

@@ -66,7 +66,7 @@ def _distinct_grains(f: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def distinct_counts(f: DataFrame) -> DataFrame:
     """Per distinct (shopper, shop): distinct shops and coupons of the
-    shopper, distinct shoppers and coupons of the shop, plus the reference's
+    shopper, distinct shoppers and coupons of the shop, plus the legacy
     guarded columns, which keep a value only when the sum of the distinct ids
     equals this row's id."""
     pairs, user, shop = _distinct_grains(f)
@@ -123,7 +123,7 @@ def _first_last(days: DataFrame, keys: list[str]) -> DataFrame:
 def first_last_receipt(f: DataFrame) -> DataFrame:
     """Per (shopper, coupon, receipt day): first and last receipt day of the
     pair as yyyymmdd integers, distances to them as integer differences (as
-    the reference does) and in days, and is-first / is-last flags."""
+    the legacy definition does) and in days, and is-first / is-last flags."""
     days = f.filter(F.col(C).isNotNull()).select(S, U, C, D).distinct()
     return _first_last(days, [S, U, C])
 
@@ -154,7 +154,7 @@ def user_receipt_gaps(f: DataFrame) -> DataFrame:
 
 def recency_family(f: DataFrame) -> DataFrame:
     """All recency features on each distinct (shopper, coupon, shop, day) of
-    ``f``. Pass the feature window (as the reference does) or the label
+    ``f``. Pass the feature window (the legacy definition) or the label
     window to choose the history the features describe."""
     counts = receipt_counts(f)
     _, user, shop = _distinct_grains(f)

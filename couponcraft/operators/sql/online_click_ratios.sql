@@ -1,4 +1,4 @@
--- Per split and shopper in the online window: buys, receives and receipts per click, reference and corrected.
+-- Per split and shopper in the online window: buys, receives and receipts per click, legacy and corrected.
 WITH o AS (
   SELECT p.split_id, l.*
   FROM online_log l JOIN split_plan p ON l.date_received BETWEEN p.online_from AND p.online_to

@@ -132,8 +132,8 @@ def user_offline_family(f: DataFrame) -> DataFrame:
     """All offline shopper features on each distinct (shopper, coupon, shop)
     of the feature window.
 
-    Guard rules follow the reference feature set: a shopper-level count that
-    the original attached through a table of qualifying pairs is NULL unless
+    Guard rules follow the legacy feature set: a shopper-level count that
+    was attached through a table of qualifying pairs is NULL unless
     the pair qualifies (e.g. ``u_unused`` needs ``uc_unused``).
     """
     base = f.groupBy(S, U, C, M).agg(F.min("threshold").alias("threshold"), F.min("off").alias("off"))

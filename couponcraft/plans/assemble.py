@@ -1,4 +1,4 @@
-"""Assemble labelled feature tables from the six feature families.
+"""Assemble labelled feature tables from the feature families.
 
 For each split the label rows (distinct offline rows of the label window, or
 the whole test log for the scoring split) are left-joined to:
@@ -9,13 +9,16 @@ the whole test log for the scoring split) are left-joined to:
 4. shopper-shop features on (shopper, shop),
 5. coupon features on (shopper, coupon, receipt day),
 6. recency features on (shopper, coupon, shop, receipt day),
+7. shopper history on the shopper alone (``uh_*``): the first family only
+   reaches rows whose exact (shopper, coupon, shop) occurs in the feature
+   window, so this block gives every returning shopper's history;
 
 then get calendar columns of the receipt day. All splits are assembled in
 one plan keyed by ``split_id``. Each family table is unique on its join key,
 so the result has exactly one row per label row.
 
 Families 5 and 6 describe a receipt history chosen by ``history``:
-``'feature'`` uses the feature window, as the reference does. Because the
+``'feature'`` uses the feature window (the legacy definition). Because the
 feature and label windows never overlap, those columns then only match
 label rows whose day also lies in the feature window. ``'label'`` computes
 them over the label window itself, so every label row meets its own day.
@@ -33,7 +36,7 @@ from couponcraft.operators.joins import null_safe_left_join
 from couponcraft.operators.merchant import merchant_family
 from couponcraft.operators.recency import recency_family
 from couponcraft.operators.user_merchant import user_merchant_family
-from couponcraft.operators.user_offline import user_offline_family
+from couponcraft.operators.user_offline import user_counts, user_offline_family
 from couponcraft.operators.user_online import user_online_family
 from couponcraft.operators.windows import (
     feature_rows,
@@ -60,19 +63,29 @@ def label_window_history(tables: Tables) -> DataFrame:
 
 
 def assemble(labels: DataFrame, f: DataFrame, o: DataFrame, history: DataFrame) -> DataFrame:
-    """Join the six families onto the label rows and add calendar columns."""
+    """Join the feature families onto the label rows and add calendar columns."""
     fam1 = user_offline_family(f)
     fam2 = user_online_family(f, o)
     fam3 = merchant_family(f)
     fam4 = user_merchant_family(f)
     fam5 = coupon_family(history)
     fam6 = recency_family(history)
+    shopper = user_counts(f).select(
+        S,
+        U,
+        F.col("receipts").alias("uh_receipts"),
+        F.col("unused").alias("uh_unused"),
+        F.col("redeemed").alias("uh_redeemed"),
+        F.col("redeem_rate").alias("uh_redeem_rate"),
+        F.col("coupons").alias("uh_coupons"),
+    )
     out = null_safe_left_join(labels, fam1, [S, U, C, M])
     out = out.join(fam2, [S, U], "left")
     out = null_safe_left_join(out, fam3, [S, U, M, C])
     out = out.join(fam4, [S, U, M], "left")
     out = null_safe_left_join(out, fam5, [S, U, C, D])
     out = null_safe_left_join(out, fam6, [S, U, C, M, D])
+    out = out.join(shopper, [S, U], "left")
     features = [c for c in out.columns if c not in {S, *ID_COLUMNS, "label"}]
     return out.select(S, *ID_COLUMNS, *features, *calendar_columns(F.col(D)), "label")
 
