@@ -7,5 +7,3 @@ tables, and trains and scores a boosted-tree redemption model. All feature
 work is DataFrame code: grouped aggregates, null-safe joins and window
 functions over day-aggregated tables.
 """
-
-__all__ = ["runtime"]

@@ -25,6 +25,8 @@ from couponcraft.functions.terms import (
 
 # Upper bound on (split, day) pairs for broadcasting the window table.
 MAX_BROADCAST_WINDOW_DAYS = 5_000_000
+# Upper bound on split plan rows; a plan is configuration, not data.
+MAX_PLAN_ROWS = 100_000
 
 
 def window_days(plan: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -81,7 +83,11 @@ def offline_label_rows(offline: DataFrame, plan: DataFrame) -> DataFrame:
 def test_split_rows(test: DataFrame, plan: DataFrame) -> DataFrame:
     """Every rows-to-score row, tagged with each split that scores the test log."""
     scoring = plan.filter(F.col("label_source") == "test_log").select("split_id", "label_source")
-    # The plan holds a handful of rows; its size bound is the same as for windows.
+    # Every test row shares one key here, so the plan side is always broadcast
+    # and its size is checked instead of falling back to a shuffle.
+    n = scoring.count()
+    if n > MAX_PLAN_ROWS:
+        raise ValueError(f"split plan has {n} scoring splits; at most {MAX_PLAN_ROWS} are supported")
     tagged = test.withColumn("label_source", F.lit("test_log"))
     joined = tagged.join(F.broadcast(scoring), "label_source")
     return joined.select("split_id", *test.columns)

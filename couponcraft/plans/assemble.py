@@ -121,3 +121,11 @@ def training_union(table: DataFrame) -> DataFrame:
     labelled = table.filter(F.col("label").isNotNull())
     binary = labelled.withColumn("label", F.when(F.col("label") == 1, 1).otherwise(0).cast("int"))
     return binary.drop(S).distinct()
+
+
+def table_shapes(table: DataFrame) -> DataFrame:
+    """Rows per split and the column count of an assembled table, as a
+    report to check before training."""
+    return table.groupBy(S).agg(F.count(F.lit(1)).alias("rows")).select(
+        S, "rows", F.lit(len(table.columns)).alias("columns")
+    )
