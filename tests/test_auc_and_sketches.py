@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from couponcraft import jobs
-from couponcraft.plans.metrics import exact_auc, min_max_scaled, score_summary
+from couponcraft.plans.metrics import exact_auc, exact_quantiles, min_max_scaled, score_summary
 
 
 def brute_auc(pairs):
@@ -57,6 +57,20 @@ def test_summary_and_scaling(spark):
     assert {r.scaled for r in min_max_scaled(flat).collect()} == {0.0}
 
 
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rng = random.Random(11)
+    vals = [round(rng.random(), 2) for _ in range(150)] + [0.5] * 30 + [None] * 5
+    df = spark.createDataFrame([(v,) for v in vals], "score double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, "score", probs, rows_per_bucket=9)
+    want = np.percentile([v for v in vals if v is not None], [p * 100 for p in probs])
+    assert got == pytest.approx(list(want))
+    empty = spark.createDataFrame([(None,)], "score double")
+    assert exact_quantiles(empty, "score", [0.5]) == [None]
+
+
 def test_redeem_rate_auc_in_range(spark, small_dir):
     got = jobs.exact_auc(spark, small_dir).collect()
     assert {r.split_id for r in got} == {1, 2}
