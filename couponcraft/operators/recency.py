@@ -28,15 +28,42 @@ def _grain_sum(base: DataFrame, keys: list[str], name: str) -> DataFrame:
     return base.groupBy(*keys).agg(F.sum("n").alias(name))
 
 
-_RECEIPT_GRAINS = [
-    ([S, U], "user_receipts"),
-    ([S, U, C], "user_coupon_receipts"),
-    ([S, U, M], "user_merchant_receipts"),
-    ([S, U, D], "user_day_receipts"),
-    ([S, U, C, D], "user_coupon_day_receipts"),
-    ([S, M], "merchant_receipts"),
-    ([S, M, C], "merchant_coupon_receipts"),
-]
+class _Grains:
+    """Receipt counts at every grain, each aggregated once from the
+    (shopper, shop, coupon, day) counts and reused by the coarser grains:
+    shopper totals and distinct shops come from the shopper-shop grain,
+    distinct coupons from the shopper-coupon grain, and likewise for shops.
+    Every grain is a grouped aggregate, so a dominant shopper or shop is
+    combined map-side before any shuffle."""
+
+    def __init__(self, f: DataFrame):
+        self.base = _receipt_base(f)
+        self.um = _grain_sum(self.base, [S, U, M], "user_merchant_receipts")
+        self.uc = _grain_sum(self.base, [S, U, C], "user_coupon_receipts")
+        self.mc = _grain_sum(self.base, [S, M, C], "merchant_coupon_receipts")
+        self.ud = _grain_sum(self.base, [S, U, D], "user_day_receipts")
+        self.ucd = _grain_sum(self.base, [S, U, C, D], "user_coupon_day_receipts")
+
+    def user(self) -> DataFrame:
+        """Per shopper: receipts, distinct shops, the sum of those shop ids
+        (for the legacy guard) and distinct coupons."""
+        by_shop = self.um.groupBy(S, U).agg(
+            F.sum("user_merchant_receipts").alias("user_receipts"),
+            rows().alias("user_merchants_fixed"),
+            F.try_sum(M).alias("_merchant_sum"),
+        )
+        by_coupon = self.uc.filter(F.col(C).isNotNull()).groupBy(S, U).agg(rows().alias("user_coupons"))
+        return by_shop.join(by_coupon, [S, U], "left")
+
+    def shop(self) -> DataFrame:
+        """Per shop: receipts, distinct coupons, distinct shoppers and the sum
+        of those shopper ids (for the legacy guard)."""
+        by_coupon = self.mc.groupBy(S, M).agg(
+            F.sum("merchant_coupon_receipts").alias("merchant_receipts"),
+            F.count_if(F.col(C).isNotNull()).alias("merchant_coupons"),
+        )
+        by_user = self.um.groupBy(S, M).agg(rows().alias("merchant_users_fixed"), F.try_sum(U).alias("_user_sum"))
+        return by_coupon.join(by_user, [S, M], "left")
 
 
 def receipt_counts(f: DataFrame) -> DataFrame:
@@ -50,18 +77,15 @@ def receipt_counts(f: DataFrame) -> DataFrame:
     return out
 
 
-def _distinct_grains(f: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    pairs = f.select(S, U, M).distinct()
-    user = pairs.groupBy(S, U).agg(
-        rows().alias("user_merchants_fixed"), F.try_sum(M).alias("_merchant_sum")
-    )
-    shop = pairs.groupBy(S, M).agg(rows().alias("merchant_users_fixed"), F.try_sum(U).alias("_user_sum"))
-    coupons = f.filter(F.col(C).isNotNull()).select(S, U, M, C)
-    user = user.join(coupons.select(S, U, C).distinct().groupBy(S, U).agg(rows().alias("user_coupons")), [S, U], "left")
-    shop = shop.join(
-        coupons.select(S, M, C).distinct().groupBy(S, M).agg(rows().alias("merchant_coupons")), [S, M], "left"
-    )
-    return pairs, user, shop
+_RECEIPT_GRAINS = [
+    ([S, U], "user_receipts"),
+    ([S, U, C], "user_coupon_receipts"),
+    ([S, U, M], "user_merchant_receipts"),
+    ([S, U, D], "user_day_receipts"),
+    ([S, U, C, D], "user_coupon_day_receipts"),
+    ([S, M], "merchant_receipts"),
+    ([S, M, C], "merchant_coupon_receipts"),
+]
 
 
 def distinct_counts(f: DataFrame) -> DataFrame:
@@ -69,8 +93,8 @@ def distinct_counts(f: DataFrame) -> DataFrame:
     shopper, distinct shoppers and coupons of the shop, plus the legacy
     guarded columns, which keep a value only when the sum of the distinct ids
     equals this row's id."""
-    pairs, user, shop = _distinct_grains(f)
-    out = pairs.join(user, [S, U], "left").join(shop, [S, M], "left")
+    g = _Grains(f)
+    out = g.um.select(S, U, M).join(g.user(), [S, U], "left").join(g.shop(), [S, M], "left")
     return out.select(
         S,
         U,
@@ -84,40 +108,48 @@ def distinct_counts(f: DataFrame) -> DataFrame:
     )
 
 
-def receipts_before_after(f: DataFrame) -> DataFrame:
-    """Per (shopper, receipt day): minus the shopper's receipts on earlier
-    days, receipts that day, receipts on later days."""
-    days = f.groupBy(S, U, D).agg(rows().alias("same_day"))
+def _before_after(days: DataFrame) -> DataFrame:
+    """Add ``before`` (minus the shopper's receipts on earlier days) and
+    ``after`` to a (shopper, day) table whose ``same_day`` holds that day's
+    receipts. A partition holds one row per receipt day of the shopper."""
     w = Window.partitionBy(S, U).orderBy(D)
     before = F.sum("same_day").over(w.rowsBetween(Window.unboundedPreceding, -1))
     after = F.sum("same_day").over(w.rowsBetween(1, Window.unboundedFollowing))
     return days.select(
-        S,
-        U,
-        D,
+        "*",
         (-F.coalesce(before, F.lit(0))).alias("before"),
-        "same_day",
         F.coalesce(after, F.lit(0)).alias("after"),
     )
 
 
-def _first_last(days: DataFrame, keys: list[str]) -> DataFrame:
+def receipts_before_after(f: DataFrame) -> DataFrame:
+    """Per (shopper, receipt day): minus the shopper's receipts on earlier
+    days, receipts that day, receipts on later days."""
+    days = f.groupBy(S, U, D).agg(rows().alias("same_day"))
+    return _before_after(days).select(S, U, D, "before", "same_day", "after")
+
+
+def _first_last_columns(keys: list[str]) -> list[tuple[str, F.Column]]:
+    """First/last receipt columns over a table with one row per day of each
+    ``keys`` group."""
     w = Window.partitionBy(*keys)
     first = F.min(D).over(w)
     last = F.max(D).over(w)
     d = F.col(D)
-    return days.select(
-        *keys,
-        D,
-        yyyymmdd(first).alias("first_day"),
-        yyyymmdd(last).alias("last_day"),
-        (yyyymmdd(last) - yyyymmdd(d)).alias("to_last"),
-        (yyyymmdd(d) - yyyymmdd(first)).alias("from_first"),
-        F.datediff(last, d).alias("to_last_days"),
-        F.datediff(d, first).alias("from_first_days"),
-        F.when(first == last, -1).when(d == last, 0).otherwise(1).alias("is_last"),
-        F.when(first == last, -1).when(d == first, 0).otherwise(1).alias("is_first"),
-    )
+    return [
+        ("first_day", yyyymmdd(first)),
+        ("last_day", yyyymmdd(last)),
+        ("to_last", yyyymmdd(last) - yyyymmdd(d)),
+        ("from_first", yyyymmdd(d) - yyyymmdd(first)),
+        ("to_last_days", F.datediff(last, d)),
+        ("from_first_days", F.datediff(d, first)),
+        ("is_last", F.when(first == last, -1).when(d == last, 0).otherwise(1)),
+        ("is_first", F.when(first == last, -1).when(d == first, 0).otherwise(1)),
+    ]
+
+
+def _first_last(days: DataFrame, keys: list[str]) -> DataFrame:
+    return days.select(*keys, D, *[c.alias(n) for n, c in _first_last_columns(keys)])
 
 
 def first_last_receipt(f: DataFrame) -> DataFrame:
@@ -128,14 +160,18 @@ def first_last_receipt(f: DataFrame) -> DataFrame:
     return _first_last(days, [S, U, C])
 
 
-def _gaps(days: DataFrame, keys: list[str]) -> DataFrame:
+def _gap_columns(keys: list[str]) -> list[tuple[str, F.Column]]:
+    """Days since the previous and until the next row's day within each
+    ``keys`` group (one row per day); -1 when there is none."""
     w = Window.partitionBy(*keys).orderBy(D)
-    return days.select(
-        *keys,
-        D,
-        F.coalesce(F.datediff(F.col(D), F.lag(D).over(w)), F.lit(-1)).alias("gap_before"),
-        F.coalesce(F.datediff(F.lead(D).over(w), F.col(D)), F.lit(-1)).alias("gap_after"),
-    )
+    return [
+        ("gap_before", F.coalesce(F.datediff(F.col(D), F.lag(D).over(w)), F.lit(-1))),
+        ("gap_after", F.coalesce(F.datediff(F.lead(D).over(w), F.col(D)), F.lit(-1))),
+    ]
+
+
+def _gaps(days: DataFrame, keys: list[str]) -> DataFrame:
+    return days.select(*keys, D, *[c.alias(n) for n, c in _gap_columns(keys)])
 
 
 def receipt_gaps(f: DataFrame) -> DataFrame:
@@ -155,16 +191,32 @@ def user_receipt_gaps(f: DataFrame) -> DataFrame:
 def recency_family(f: DataFrame) -> DataFrame:
     """All recency features on each distinct (shopper, coupon, shop, day) of
     ``f``. Pass the feature window (the legacy definition) or the label
-    window to choose the history the features describe."""
-    counts = receipt_counts(f)
-    _, user, shop = _distinct_grains(f)
-    around = receipts_before_after(f).select(S, U, D, "before", "after")
-    ucd = f.select(S, U, C, D).distinct()
-    first_last = _first_last(ucd, [S, U, C])
-    gaps = _gaps(ucd, [S, U, C])
-    out = counts.join(around, [S, U, D], "left").join(user, [S, U], "left").join(shop, [S, M], "left")
-    out = null_safe_left_join(out, first_last, [S, U, C, D])
-    out = null_safe_left_join(out, gaps, [S, U, C, D])
+    window to choose the history the features describe.
+
+    Each grain is joined once: the shopper-day counts carry the before and
+    after sums, and the shopper-coupon-day counts carry the first/last and
+    gap columns. Rows without a coupon form one group per shopper here, as
+    a missing coupon is one value of the history's coupon column."""
+    g = _Grains(f)
+    days = _before_after(g.ud.withColumnRenamed("user_day_receipts", "same_day")).withColumnRenamed(
+        "same_day", "user_day_receipts"
+    )
+    timing = g.ucd.select(
+        S,
+        U,
+        C,
+        D,
+        "user_coupon_day_receipts",
+        *[c.alias(n) for n, c in _first_last_columns([S, U, C]) + _gap_columns([S, U, C])],
+    )
+    out = g.base.select(S, U, M, C, D)
+    out = out.join(g.user(), [S, U], "left")
+    out = null_safe_left_join(out, g.uc, [S, U, C])
+    out = out.join(g.um, [S, U, M], "left")
+    out = out.join(days, [S, U, D], "left")
+    out = null_safe_left_join(out, timing, [S, U, C, D])
+    out = out.join(g.shop(), [S, M], "left")
+    out = null_safe_left_join(out, g.mc, [S, M, C])
     return out.select(
         S,
         U,
