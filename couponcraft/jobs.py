@@ -258,6 +258,13 @@ def recency_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return recency.recency_family(_features(spark, data_dir))
 
 
+def label_window_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency features over each split's label window (the rows to label,
+    or the whole test log for scoring splits): the receipt context of the
+    label rows themselves, which the feature window cannot see."""
+    return recency.recency_family(assemble.label_window_history(_tables(spark, data_dir)))
+
+
 # Whole feature tables -----------------------------------------------------
 
 def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:

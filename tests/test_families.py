@@ -102,3 +102,17 @@ def test_coupon_and_recency_families(spark, windows_):
     gaps = recency.receipt_gaps(f)
     jg = fam6.join(gaps, ["split_id", "user_id", "coupon_id", "date_received"])
     assert _mismatches(jg, "r_gap_before", "gap_before") == 0
+
+
+def test_label_window_recency_meets_every_label_row(spark, small_dir):
+    from couponcraft import jobs
+    from couponcraft.operators.windows import label_rows as labelled_rows
+
+    t = load_tables(spark, small_dir)
+    fam = jobs.label_window_recency(spark, small_dir)
+    labels = labelled_rows(t.offline, t.test, t.plan)
+    keys = ["split_id", "user_id", "merchant_id", "coupon_id", "date_received"]
+    missed = labels.join(fam, keys, "left_anti")
+    assert missed.count() == 0
+    assert fam.filter(F.col("r_ucd_receipts") < 1).count() == 0
+    assert fam.select(*keys).distinct().count() == fam.count()
