@@ -79,14 +79,25 @@ def assemble(labels: DataFrame, f: DataFrame, o: DataFrame, history: DataFrame)
         F.col("redeem_rate").alias("uh_redeem_rate"),
         F.col("coupons").alias("uh_coupons"),
     )
-    out = null_safe_left_join(labels, fam1, [S, U, C, M])
-    out = out.join(fam2, [S, U], "left")
-    out = null_safe_left_join(out, fam3, [S, U, M, C])
-    out = out.join(fam4, [S, U, M], "left")
-    out = null_safe_left_join(out, fam5, [S, U, C, D])
-    out = null_safe_left_join(out, fam6, [S, U, C, M, D])
-    out = out.join(shopper, [S, U], "left")
-    features = [c for c in out.columns if c not in {S, *ID_COLUMNS, "label"}]
+    # Joins sharing a key run back to back, so the wide label table is
+    # shuffled once per distinct key rather than once per family when the
+    # family tables are too large to broadcast.
+    blocks = [
+        (fam1, [S, U, C, M]),
+        (fam2, [S, U]),
+        (fam3, [S, U, C, M]),
+        (fam4, [S, U, M]),
+        (fam5, [S, U, C, D]),
+        (fam6, [S, U, C, M, D]),
+        (shopper, [S, U]),
+    ]
+    out = labels
+    for fam, keys in sorted(blocks, key=lambda b: len(b[1])):
+        if keys in ([S, U], [S, U, M]):
+            out = out.join(fam, keys, "left")
+        else:
+            out = null_safe_left_join(out, fam, keys)
+    features = [c for fam, keys in blocks for c in fam.columns if c not in keys]
     return out.select(S, *ID_COLUMNS, *features, *calendar_columns(F.col(D)), "label")
 
 
