@@ -17,7 +17,7 @@ from couponcraft.operators import (
     user_online,
     windows,
 )
-from couponcraft.plans import assemble, metrics, model
+from couponcraft.plans import assemble, metrics, model, outputs
 from couponcraft.sources.logs import Tables, load_tables
 
 
@@ -289,9 +289,10 @@ def cv_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of every distinct row to score, ordered by coupon then score."""
-    t = _tables(spark, data_dir)
-    return model.predictions(model.trained_model(spark, t, data_dir), t)
+    """Scores of every distinct row to score, ordered by coupon then score.
+    The training union, predictions, feature scores and model are written
+    beside the saved model in the shared checkpoint folder."""
+    return outputs.train_score_rank(spark, data_dir)
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
