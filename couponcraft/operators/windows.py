@@ -81,16 +81,21 @@ def offline_label_rows(offline: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def test_split_rows(test: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every rows-to-score row, tagged with each split that scores the test log."""
-    scoring = plan.filter(F.col("label_source") == "test_log").select("split_id", "label_source")
-    # Every test row shares one key here, so the plan side is always broadcast
-    # and its size is checked instead of falling back to a shuffle.
+    """Every rows-to-score row, tagged with each split that scores the test log.
+
+    The scoring splits are configuration (a handful of plan rows), so their
+    ids are read once, after a size check, and each row is tagged by
+    exploding that short id list: no join, and no row leaves its partition.
+    """
+    scoring = plan.filter(F.col("label_source") == "test_log").select("split_id").distinct()
     n = scoring.count()
     if n > MAX_PLAN_ROWS:
         raise ValueError(f"split plan has {n} scoring splits; at most {MAX_PLAN_ROWS} are supported")
-    tagged = test.withColumn("label_source", F.lit("test_log"))
-    joined = tagged.join(F.broadcast(scoring), "label_source")
-    return joined.select("split_id", *test.columns)
+    ids = sorted(r["split_id"] for r in scoring.collect())
+    if not ids:
+        return test.select(F.lit(None).cast("bigint").alias("split_id"), *test.columns).filter(F.lit(False))
+    split_id = F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])).alias("split_id")
+    return test.select(split_id, *test.columns)
 
 
 def label_rows(offline: DataFrame, test: DataFrame, plan: DataFrame) -> DataFrame:
