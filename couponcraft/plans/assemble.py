@@ -105,8 +105,9 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
     """Labelled feature tables of all splits, keyed by ``split_id``.
 
     Offline-labelled splits carry ``date`` and ``label``; scoring splits have
-    them NULL. The feature and online windows are persisted once because
-    some twenty grain aggregations read them.
+    them NULL. The feature window (and a label-window history) is persisted
+    once because some twenty grain aggregations read it; the online window,
+    the largest input, is read by a single aggregation and is not cached.
     """
     if history not in HISTORIES:
         raise ValueError(f"history must be one of {HISTORIES}, got {history!r}")
@@ -114,9 +115,13 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
     o = online_rows(tables.online, tables.plan)
     if persist:
         f = f.persist(StorageLevel.MEMORY_AND_DISK)
-        o = o.persist(StorageLevel.MEMORY_AND_DISK)
     labels = label_rows(tables.offline, tables.test, tables.plan)
-    hist = f if history == "feature" else label_window_history(tables)
+    if history == "feature":
+        hist = f
+    else:
+        hist = label_window_history(tables)
+        if persist:
+            hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     return assemble(labels, f, o, hist)
 
 
