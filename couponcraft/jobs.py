@@ -304,7 +304,12 @@ def score_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = model.trained_model(spark, _tables(spark, data_dir), data_dir)
+    """Split count and gain share per feature of the trained model. The
+    ``feature,score`` text table is written with the other training outputs
+    beside the saved model."""
+    t = _tables(spark, data_dir)
+    trained = model.trained_model(spark, t, data_dir)
+    outputs.write_training_outputs(spark, t, trained, f"{trained.home}/outputs")
     return model.feature_scores(trained.model_path, spark, trained.features)
 
 
