@@ -28,7 +28,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _online(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return windows.online_rows(t.online, t.plan)
+    return user_online.online_counters(t.online, t.plan)
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:

@@ -36,10 +36,10 @@ def window_days(plan: DataFrame, lo: str, hi: str) -> DataFrame:
     )
 
 
-def rows_in_windows(log: DataFrame, plan: DataFrame, lo: str, hi: str, date_col: str = "date_received") -> DataFrame:
-    """Tag each ``log`` row with every split whose ``[lo, hi]`` window holds
-    its ``date_col``. NULL dates fall outside every window."""
-    days = window_days(plan, lo, hi)
+def _join_days(log: DataFrame, days: DataFrame, date_col: str) -> DataFrame:
+    """Join ``log`` to a window-day table on ``date_col``: the overall day
+    range is applied first as a plain filter (it reaches the Parquet scan),
+    and the day table is broadcast once its row count is checked."""
     stats = days.agg(
         F.count(F.lit(1)).alias("n"), F.min("window_day").alias("first"), F.max("window_day").alias("last")
     ).first()
@@ -48,10 +48,43 @@ def rows_in_windows(log: DataFrame, plan: DataFrame, lo: str, hi: str, date_col:
     else:
         pruned = log.filter(F.col(date_col).between(F.lit(stats["first"]), F.lit(stats["last"])))
     side = F.broadcast(days) if stats["n"] <= MAX_BROADCAST_WINDOW_DAYS else days
-    joined = pruned.join(side, pruned[date_col] == side["window_day"])
+    return pruned.join(side, pruned[date_col] == side["window_day"]), pruned
+
+
+def rows_in_windows(log: DataFrame, plan: DataFrame, lo: str, hi: str, date_col: str = "date_received") -> DataFrame:
+    """Tag each ``log`` row with every split whose ``[lo, hi]`` window holds
+    its ``date_col``. NULL dates fall outside every window."""
+    joined, pruned = _join_days(log, window_days(plan, lo, hi), date_col)
     return joined.select("split_id", *[pruned[c] for c in log.columns])
 
 
+def rows_by_window(log: DataFrame, plan: DataFrame, lo: str, hi: str, date_col: str = "date_received") -> DataFrame:
+    """Tag each ``log`` row with every distinct ``[lo, hi]`` window of the
+    plan holding its ``date_col`` (columns ``window_from``, ``window_to``).
+    Splits sharing one window share its rows: aggregate by window, then
+    ``to_splits`` hands each result to every split with that window."""
+    windows = plan.filter(F.col(lo) <= F.col(hi)).select(
+        F.col(lo).alias("window_from"), F.col(hi).alias("window_to")
+    ).distinct()
+    days = windows.select(
+        "window_from", "window_to", F.explode(F.sequence("window_from", "window_to")).alias("window_day")
+    )
+    joined, pruned = _join_days(log, days, date_col)
+    return joined.select("window_from", "window_to", *[pruned[c] for c in log.columns])
+
+
+def to_splits(by_window: DataFrame, plan: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Replace ``window_from``/``window_to`` by the ``split_id`` of every
+    split whose ``[lo, hi]`` window it is. The plan side is configuration,
+    broadcast after a size check."""
+    splits = plan.select("split_id", F.col(lo).alias("window_from"), F.col(hi).alias("window_to"))
+    n = splits.count()
+    if n > MAX_PLAN_ROWS:
+        raise ValueError(f"split plan has {n} rows; at most {MAX_PLAN_ROWS} are supported")
+    rest = [c for c in by_window.columns if c not in ("window_from", "window_to")]
+    return by_window.join(F.broadcast(splits), ["window_from", "window_to"]).select("split_id", *rest)
+
+
 def with_terms(df: DataFrame) -> DataFrame:
     """Add the normalised terms text and its parsed fields."""
     t = normalise_terms(F.col("discount_rate"))

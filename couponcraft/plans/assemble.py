@@ -37,12 +37,11 @@ from couponcraft.operators.merchant import merchant_family
 from couponcraft.operators.recency import recency_family
 from couponcraft.operators.user_merchant import user_merchant_family
 from couponcraft.operators.user_offline import user_counts, user_offline_family
-from couponcraft.operators.user_online import user_online_family
+from couponcraft.operators.user_online import online_counters, user_online_family
 from couponcraft.operators.windows import (
     feature_rows,
     label_rows,
     offline_label_rows,
-    online_rows,
     test_split_rows,
     with_terms,
 )
@@ -62,10 +61,12 @@ def label_window_history(tables: Tables) -> DataFrame:
     return with_terms(offline.unionByName(test))
 
 
-def assemble(labels: DataFrame, f: DataFrame, o: DataFrame, history: DataFrame) -> DataFrame:
-    """Join the feature families onto the label rows and add calendar columns."""
+def assemble(labels: DataFrame, f: DataFrame, oc: DataFrame, history: DataFrame) -> DataFrame:
+    """Join the feature families onto the label rows and add calendar
+    columns. ``f`` holds the feature-window rows, ``oc`` the online counters
+    per (split, shopper) and ``history`` the receipts families 5 and 6 describe."""
     fam1 = user_offline_family(f)
-    fam2 = user_online_family(f, o)
+    fam2 = user_online_family(f, oc)
     fam3 = merchant_family(f)
     fam4 = user_merchant_family(f)
     fam5 = coupon_family(history)
@@ -107,12 +108,13 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
     Offline-labelled splits carry ``date`` and ``label``; scoring splits have
     them NULL. The feature window (and a label-window history) is persisted
     once because some twenty grain aggregations read it; the online window,
-    the largest input, is read by a single aggregation and is not cached.
+    the largest input, is aggregated once per distinct online window and is
+    not cached.
     """
     if history not in HISTORIES:
         raise ValueError(f"history must be one of {HISTORIES}, got {history!r}")
     f = feature_rows(tables.offline, tables.plan)
-    o = online_rows(tables.online, tables.plan)
+    oc = online_counters(tables.online, tables.plan)
     if persist:
         f = f.persist(StorageLevel.MEMORY_AND_DISK)
     labels = label_rows(tables.offline, tables.test, tables.plan)
@@ -122,7 +124,7 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
         hist = label_window_history(tables)
         if persist:
             hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-    return assemble(labels, f, o, hist)
+    return assemble(labels, f, oc, hist)
 
 
 def feature_columns(table: DataFrame) -> list[str]:

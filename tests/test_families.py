@@ -13,7 +13,7 @@ from couponcraft.sources.logs import load_tables
 def windows_(spark, odd_dir):
     t = load_tables(spark, odd_dir)
     f = feature_rows(t.offline, t.plan).persist()
-    o = online_rows(t.online, t.plan).persist()
+    o = user_online.online_counters(t.online, t.plan).persist()
     return f, o
 
 
@@ -65,6 +65,16 @@ def test_online_family(spark, windows_):
     assert _mismatches(j, "ch_redeem_share", "x_redeem") == 0
 
 
+def test_online_counters_once_per_window_match_split_rows(spark, odd_dir, windows_):
+    # Counters aggregated per distinct window and handed to splits equal
+    # counters aggregated from rows tagged with every split.
+    _, oc = windows_
+    t = load_tables(spark, odd_dir)
+    direct = user_online.online_counts_of(online_rows(t.online, t.plan))
+    got = oc.select(*direct.columns)
+    assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
+
+
 def test_merchant_and_pair_families(spark, windows_):
     f, _ = windows_
     fam3 = merchant.merchant_family(f)
