@@ -96,12 +96,14 @@ def coupon_mean_redeemed(f: DataFrame) -> DataFrame:
 
 
 def _merchant_coupon_shares(f: DataFrame) -> DataFrame:
-    return f.groupBy(S, M).agg(
-        ratio(F.count_if(redeemed()), rows()).alias("ratio"),
-        ratio(
-            F.count_distinct(F.when(redeemed(), F.col(C))),
-            F.count_distinct(C),
-        ).alias("ratio_fixed"),
+    """Per shop: redeemed rows over all rows (legacy share) and redeemed
+    coupons over distinct coupons, from shop-coupon counts (two plain
+    aggregations; no row expansion for the distinct counts)."""
+    pairs = f.groupBy(S, M, C).agg(rows().alias("_n"), F.count_if(redeemed()).alias("_r"))
+    has_coupon = F.col(C).isNotNull()
+    return pairs.groupBy(S, M).agg(
+        ratio(F.sum("_r"), F.sum("_n")).alias("ratio"),
+        ratio(F.count_if(has_coupon & (F.col("_r") > 0)), F.count_if(has_coupon)).alias("ratio_fixed"),
     )
 
 
@@ -205,12 +207,16 @@ def merchant_family(f: DataFrame) -> DataFrame:
     mc = redeemed_merchant_coupon_pairs(f)
     m_coupon_mean = mc.groupBy(S, M).agg(F.avg("n").alias("m_mean_redeemed_per_coupon"))
     c_merchant_mean = mc.groupBy(S, C).agg(F.avg("n").alias("c_mean_redeemed_per_merchant"))
-    shares = _merchant_coupon_shares(f).select(
-        S, M, F.col("ratio").alias("m_coupon_ratio"), F.col("ratio_fixed").alias("m_coupon_ratio_fixed")
+    # Both shop-level tables are keyed and partitioned alike; they meet once.
+    per_shop = _merchant_coupon_shares(f).join(m_coupon_mean, [S, M], "left").select(
+        S,
+        M,
+        F.col("ratio").alias("m_coupon_ratio"),
+        F.col("ratio_fixed").alias("m_coupon_ratio_fixed"),
+        "m_mean_redeemed_per_coupon",
     )
     mc_feat = (
-        mc.join(shares, [S, M], "left")
-        .join(m_coupon_mean, [S, M], "left")
+        mc.join(per_shop, [S, M], "left")
         .join(c_merchant_mean, [S, C], "left")
         .select(
             S,
