@@ -47,12 +47,13 @@ def coupon_terms(offline: DataFrame, test: DataFrame) -> DataFrame:
     one-shop, one-terms rule the features rely on."""
     cols = [C, M, normalise_terms(F.col("discount_rate")).alias("terms")]
     rows_ = offline.select(*cols).unionByName(test.select(*cols)).filter(F.col(C).isNotNull())
-    dim = rows_.groupBy(C).agg(
-        F.min(M).alias(M),
-        F.count_distinct(M).alias("merchants"),
-        F.min("terms").alias("discount_rate"),
-        F.count_distinct("terms").alias("texts"),
+    # Distinct shops and distinct texts per coupon, each from its own
+    # distinct pairs; the two small per-coupon tables meet on the coupon.
+    shops = rows_.select(C, M).distinct().groupBy(C).agg(F.min(M).alias(M), F.count(M).alias("merchants"))
+    texts = rows_.select(C, "terms").distinct().groupBy(C).agg(
+        F.min("terms").alias("discount_rate"), F.count("terms").alias("texts")
     )
+    dim = shops.join(texts, C)
     return dim.select(C, M, "merchants", "discount_rate", "texts", *_parsed(F.col("discount_rate")))
 
 

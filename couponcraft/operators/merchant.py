@@ -18,15 +18,29 @@ S, U, M, C = "split_id", "user_id", "merchant_id", "coupon_id"
 
 def merchant_counts(f: DataFrame) -> DataFrame:
     """Receipts, unused, redeemed, rate, sales and distinct coupons and
-    shoppers per split and shop."""
-    return f.groupBy(S, M).agg(
-        rows().alias("receipts"),
-        count_or_null(unused()).alias("unused"),
-        count_or_null(redeemed()).alias("redeemed"),
-        ratio(F.count_if(redeemed()), rows()).alias("redeem_rate"),
-        count_or_null(F.col("date").isNotNull()).alias("sales"),
-        F.count_distinct(C).alias("coupons"),
-        F.count_distinct(U).alias("users"),
+    shoppers per split and shop.
+
+    Counts come from shop-coupon counts and distinct shoppers from the
+    distinct shop-shopper pairs: two plain aggregations spread by coupon and
+    by shopper, so a dominant shop is never one group of raw rows."""
+    by_coupon = f.groupBy(S, M, C).agg(
+        rows().alias("_n"),
+        F.count_if(unused()).alias("_u"),
+        F.count_if(redeemed()).alias("_r"),
+        F.count_if(F.col("date").isNotNull()).alias("_s"),
+    )
+    zero = F.lit(0)
+    shop = by_coupon.groupBy(S, M).agg(
+        F.sum("_n").alias("receipts"),
+        F.nullif(F.sum("_u"), zero).alias("unused"),
+        F.nullif(F.sum("_r"), zero).alias("redeemed"),
+        ratio(F.sum("_r"), F.sum("_n")).alias("redeem_rate"),
+        F.nullif(F.sum("_s"), zero).alias("sales"),
+        F.count(C).alias("coupons"),
+    )
+    users = f.select(S, M, U).distinct().groupBy(S, M).agg(F.count(U).alias("users"))
+    return shop.join(users, [S, M]).select(
+        S, M, "receipts", "unused", "redeemed", "redeem_rate", "sales", "coupons", "users"
     )
 
 
