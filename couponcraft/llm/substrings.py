@@ -92,8 +92,15 @@ def _prefixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         yield pa.record_batch({"prefix": np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)})
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows (prefix, doc, first, windows): runs of windows, by anchor or, if it is frequent, one by one."""
+def _suffixes(
+    batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray, lengthened: bool
+) -> Iterator[pa.RecordBatch]:
+    """Rows (prefix, doc, first, windows).
+
+    By default runs of windows under their anchor, but for frequent anchors.
+    With ``lengthened`` only the windows of frequent anchors, one by one, under
+    their own hash.
+    """
     for batch in batches:
         prefix, doc, first, blobs = [], [], [], []
         rows = zip(
@@ -104,16 +111,19 @@ def _suffixes(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarr
         )
         for owner, content, text in rows:
             windows, starts, anchors = anchored_windows(text, window)
-            if not len(windows):
+            ends = np.append(starts[1:], len(windows)).astype(np.int64)
+            if len(frequent) or lengthened:
+                chosen = np.isin(anchors, frequent) == lengthened
+                starts, ends, anchors = starts[chosen], ends[chosen], anchors[chosen]
+            if not len(starts):
                 continue
-            ends = np.append(starts[1:], len(windows))
-            if len(frequent) and (often := np.isin(anchors, frequent)).any():
-                single = np.flatnonzero(np.repeat(often, ends - starts))
-                starts = np.concatenate((starts[~often], single))
-                ends = np.concatenate((ends[~often], single + 1))
-                anchors = np.concatenate((anchors[~often], windows[single]))
-            data = windows.astype("<u8").tobytes()
-            blobs += [data[8 * a : 8 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+            if lengthened:
+                starts = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends, strict=True)])
+                anchors = windows[starts]
+                blobs += [None] * len(starts)
+            else:
+                data = windows.astype("<u8").tobytes()
+                blobs += [data[8 * a : 8 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             prefix.append(anchors)
             doc.append(np.full(len(starts), owner))
             first.append(starts + (content << 32))
@@ -168,10 +178,6 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = table.slice(cut)
         if cut:
             yield _repeats_in(table.slice(0, cut))
-        if rest.num_rows > SUBTREE_ROWS and int(prefix[-1]) == int.from_bytes(rest["windows"][0].as_py(), "little", signed=True):
-            # One window under a long prefix: its first document is all that later rows need.
-            yield _repeats_in(rest)
-            rest = rest.slice(0, 1)
     if rest is not None and rest.num_rows:
         yield _repeats_in(rest)
 
@@ -188,11 +194,21 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     # The most frequent prefixes; a corpus has at most rows / SUBTREE_ROWS of them.
     top = counts.orderBy(F.desc("count"), "prefix").limit(LONG_PREFIXES).collect()
     frequent = np.array([r["prefix"] for r in top], dtype=np.int64).view(np.uint64)
-    suffixes = docs.mapInArrow(
-        lambda batches: _suffixes(batches, window, frequent), "prefix long, doc long, first long, windows binary"
-    )
+    columns = "prefix long, doc long, first long, windows binary"
+    suffixes = docs.mapInArrow(lambda batches: _suffixes(batches, window, frequent, False), columns)
     dealt = suffixes.repartition("prefix").sortWithinPartitions("prefix", "doc")
-    return dealt.mapInArrow(_repeats, "doc long, content long, span long")
+    spans = dealt.mapInArrow(_repeats, "doc long, content long, span long")
+    if not len(frequent):
+        return spans
+    # Under a prefix as long as a window stands a single node. Its first document
+    # is an aggregate, and the join may split a node that very many share.
+    single = docs.mapInArrow(lambda batches: _suffixes(batches, window, frequent, True), columns).drop("windows")
+    nodes = single.groupBy("prefix").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
+    later = single.join(nodes.where("earliest < latest"), "prefix").where("doc > earliest")
+    start = F.col("first").bitwiseAND(F.lit(0xFFFFFFFF))
+    return spans.unionByName(
+        later.select("doc", F.shiftright("first", 32).alias("content"), F.shiftleft(start, 32).bitwiseOR(start).alias("span"))
+    )
 
 
 def without_spans(text: str | None, spans: np.ndarray | None, window: int) -> tuple[int, int, str]:
