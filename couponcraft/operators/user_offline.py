@@ -136,7 +136,9 @@ def user_offline_family(f: DataFrame) -> DataFrame:
     was attached through a table of qualifying pairs is NULL unless
     the pair qualifies (e.g. ``u_unused`` needs ``uc_unused``).
     """
-    base = f.groupBy(S, U, C, M).agg(F.min("threshold").alias("threshold"), F.min("off").alias("off"))
+    # Both values come from one text, also where a coupon has several.
+    terms = F.min(F.when(F.col("threshold").isNotNull(), F.struct("threshold", "off"))).alias("terms")
+    base = f.groupBy(S, U, C, M).agg(terms).select(S, U, C, M, "terms.threshold", "terms.off")
 
     user = f.groupBy(S, U).agg(
         rows().alias("_u_receipts"),

@@ -22,11 +22,12 @@ from couponcraft.functions.terms import (
     rate_of,
     threshold_of,
 )
+from couponcraft.runtime import bounded_broadcast
 
 # Upper bound on (split, day) pairs for broadcasting the window table.
-MAX_BROADCAST_WINDOW_DAYS = 5_000_000
-# Upper bound on split plan rows; a plan is configuration, not data.
-MAX_PLAN_ROWS = 100_000
+MAX_BROADCAST_WINDOW_DAYS = 500_000
+# Upper bound on split plan rows for broadcasting them.
+MAX_BROADCAST_PLAN_ROWS = 100_000
 
 
 def window_days(plan: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -78,11 +79,8 @@ def to_splits(by_window: DataFrame, plan: DataFrame, lo: str, hi: str) -> DataFr
     split whose ``[lo, hi]`` window it is. The plan side is configuration,
     broadcast after a size check."""
     splits = plan.select("split_id", F.col(lo).alias("window_from"), F.col(hi).alias("window_to"))
-    n = splits.count()
-    if n > MAX_PLAN_ROWS:
-        raise ValueError(f"split plan has {n} rows; at most {MAX_PLAN_ROWS} are supported")
     rest = [c for c in by_window.columns if c not in ("window_from", "window_to")]
-    return by_window.join(F.broadcast(splits), ["window_from", "window_to"]).select("split_id", *rest)
+    return by_window.join(bounded_broadcast(splits, MAX_BROADCAST_PLAN_ROWS), ["window_from", "window_to"]).select("split_id", *rest)
 
 
 def with_terms(df: DataFrame) -> DataFrame:
@@ -116,17 +114,17 @@ def offline_label_rows(offline: DataFrame, plan: DataFrame) -> DataFrame:
 def test_split_rows(test: DataFrame, plan: DataFrame) -> DataFrame:
     """Every rows-to-score row, tagged with each split that scores the test log.
 
-    The scoring splits are configuration (a handful of plan rows), so their
-    ids are read once, after a size check, and each row is tagged by
-    exploding that short id list: no join, and no row leaves its partition.
+    A plan is short as a rule, so the ids are read once and each row is tagged
+    by exploding them: no join, and no row leaves its partition. A plan with
+    more scoring splits than may be broadcast is exploded from its own table.
     """
     scoring = plan.filter(F.col("label_source") == "test_log").select("split_id").distinct()
-    n = scoring.count()
-    if n > MAX_PLAN_ROWS:
-        raise ValueError(f"split plan has {n} scoring splits; at most {MAX_PLAN_ROWS} are supported")
-    ids = sorted(r["split_id"] for r in scoring.collect())
+    ids = sorted(r["split_id"] for r in scoring.limit(MAX_BROADCAST_PLAN_ROWS + 1).collect())
     if not ids:
         return test.select(F.lit(None).cast("bigint").alias("split_id"), *test.columns).filter(F.lit(False))
+    if len(ids) > MAX_BROADCAST_PLAN_ROWS:
+        keyed = scoring.withColumn("source", F.lit("test_log"))
+        return test.withColumn("source", F.lit("test_log")).join(keyed, "source").select("split_id", *test.columns)
     split_id = F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])).alias("split_id")
     return test.select(split_id, *test.columns)
 

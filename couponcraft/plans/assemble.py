@@ -54,9 +54,9 @@ HISTORIES = ("feature", "label")
 
 
 def label_window_history(tables: Tables) -> DataFrame:
-    """Rows of every split's label window as a receipt history: offline label
-    rows, and the test log (without ``date``) for scoring splits."""
-    offline = offline_label_rows(tables.offline, tables.plan)
+    """Receipts of every split's label window. Purchase dates are left out:
+    whether these receipts are redeemed is what a model is to predict."""
+    offline = offline_label_rows(tables.offline, tables.plan).withColumn("date", F.lit(None).cast("date"))
     test = test_split_rows(tables.test, tables.plan).withColumn("date", F.lit(None).cast("date"))
     return with_terms(offline.unionByName(test))
 
@@ -127,12 +127,6 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
     return assemble(labels, f, oc, hist)
 
 
-def feature_columns(table: DataFrame) -> list[str]:
-    """Model inputs of an assembled table: every column but the split, the
-    ids, ``date`` and ``label``."""
-    return [c for c in table.columns if c not in {S, *ID_COLUMNS, "label"}]
-
-
 def training_union(table: DataFrame) -> DataFrame:
     """Stack the labelled splits into one deduplicated training table with
     binary labels (-1, a late redemption, becomes 0)."""

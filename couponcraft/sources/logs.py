@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 OFFLINE_SCHEMA = StructType(
@@ -43,7 +43,7 @@ ONLINE_SCHEMA = StructType(
         StructField("discount_rate", StringType()),
         StructField("date_received", DateType()),
         StructField("date", DateType()),
-        StructField("logged_at", TimestampType()),
+        StructField("logged_at", TimestampNTZType()),
     ]
 )
 
