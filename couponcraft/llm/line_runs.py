@@ -135,4 +135,4 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFra
         F.lit(0).cast("long").alias("n_removed"), F.array().cast("array<int>").alias("removed"), F.col("text").alias("text")
     )
     result = F.when(F.col("spans").isNull(), untouched).otherwise(let(F.split("text", "\n"), without))
-    return rows.join(copies, "doc", "left").select("row.*", result.alias("runs"))
+    return rows.join(copies, "doc", "left").select("row", result.alias("runs")).select("row.*", "runs")
