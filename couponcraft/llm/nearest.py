@@ -151,8 +151,9 @@ def nearest_neighbours(
     distinct = cut_lineage(asked.groupBy("vector").agg(F.min("vec_id").alias("query")))
     answers = cut_lineage(_search(points, distinct, keep, tables, probes, slices))
     short = distinct.join(answers.where(F.size("nearest") == keep), "query", "left_anti")
-    exact = _search(points, short, keep, 1, ALL_AXES, slices)
-    answers = answers.where(F.size("nearest") == keep).unionByName(exact)
+    if not short.isEmpty():
+        exact = _search(points, short, keep, 1, ALL_AXES, slices)
+        answers = answers.where(F.size("nearest") == keep).unionByName(exact)
     others = F.slice(F.filter("nearest", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
     rows = asked.join(distinct, "vector").join(answers, "query").select(F.col("vec_id").alias("query_id"), "nearest")
     return rows.select("query_id", F.posexplode(others).alias("rank", "near")).select(
