@@ -310,7 +310,7 @@ def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     trained = model.trained_model(spark, t, data_dir)
     outputs.write_training_outputs(spark, t, trained, f"{trained.home}/outputs")
-    return model.feature_scores(trained.model_path, spark, trained.features)
+    return model.feature_scores(trained.trees)
 
 
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
