@@ -133,3 +133,21 @@ def coupon_family(f: DataFrame) -> DataFrame:
         "uc_coupon_redeemed",
         "uc_coupon_redeem_rate",
     )
+
+
+def coupon_history(f: DataFrame, terms: DataFrame) -> list[tuple[DataFrame, list[str]]]:
+    """Terms of every coupon in ``terms`` (see ``coupon_terms``) and redemptions
+    of the window per coupon and per shopper and coupon, as tables with their keys."""
+    known = f.filter(F.col(C).isNotNull())
+
+    def redemptions(keys: list[str], prefix: str) -> DataFrame:
+        return known.groupBy(*keys).agg(
+            rows().alias(f"{prefix}_receipts"),
+            count_or_null(redeemed()).alias(f"{prefix}_redeemed"),
+            ratio(F.count_if(redeemed()), rows()).alias(f"{prefix}_redeem_rate"),
+        )
+
+    parsed = terms.select(
+        C, F.col("is_threshold").alias("c_is_threshold"), F.col("rate").alias("c_rate"), F.col("threshold").alias("c_threshold")
+    )
+    return [(parsed, [C]), (redemptions([S, C], "c"), [S, C]), (redemptions([S, U, C], "uc_coupon"), [S, U, C])]

@@ -249,3 +249,37 @@ def recency_family(f: DataFrame) -> DataFrame:
         F.col("gap_before").alias("r_gap_before"),
         F.col("gap_after").alias("r_gap_after"),
     )
+
+
+def receipt_history(f: DataFrame) -> list[tuple[DataFrame, list[str]]]:
+    """Receipts of the window at each grain, as tables with their keys.
+
+    They describe a receipt after the window: every value joins on the shopper,
+    shop or coupon alone, since its own day never occurs in the window. Rows
+    without a coupon have no history of their coupon."""
+    g = _Grains(f)
+    user = g.user().select(
+        S,
+        U,
+        F.col("user_receipts").alias("r_u_receipts"),
+        F.col("user_merchants_fixed").alias("r_u_merchants_fixed"),
+        F.coalesce("user_coupons", F.lit(0)).alias("r_u_coupons"),
+    )
+    shop = g.shop().select(
+        S,
+        M,
+        F.col("merchant_receipts").alias("r_m_receipts"),
+        F.col("merchant_users_fixed").alias("r_m_users_fixed"),
+        F.coalesce("merchant_coupons", F.lit(0)).alias("r_m_coupons"),
+    )
+    coupon = g.base.filter(F.col(C).isNotNull()).groupBy(S, U, C).agg(
+        F.sum("n").alias("r_uc_receipts"), yyyymmdd(F.min(D)).alias("r_first_day"), yyyymmdd(F.max(D)).alias("r_last_day")
+    )
+    shop_coupon = g.mc.filter(F.col(C).isNotNull()).withColumnRenamed("merchant_coupon_receipts", "r_mc_receipts")
+    return [
+        (user, [S, U]),
+        (g.um.withColumnRenamed("user_merchant_receipts", "r_um_receipts"), [S, U, M]),
+        (coupon, [S, U, C]),
+        (shop, [S, M]),
+        (shop_coupon, [S, M, C]),
+    ]

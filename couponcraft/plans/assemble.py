@@ -7,8 +7,9 @@ the whole test log for the scoring split) are left-joined to:
 2. shopper online and cross-channel features on the shopper,
 3. shop features on (shopper, shop, coupon),
 4. shopper-shop features on (shopper, shop),
-5. coupon features on (shopper, coupon, receipt day),
-6. recency features on (shopper, coupon, shop, receipt day),
+5. coupon terms on the coupon, and redemptions on the coupon and on
+   (shopper, coupon),
+6. receipt counts on the shopper, the shop, the coupon and their pairs,
 7. shopper history on the shopper alone (``uh_*``): the first family only
    reaches rows whose exact (shopper, coupon, shop) occurs in the feature
    window, so this block gives every returning shopper's history;
@@ -17,11 +18,9 @@ then get calendar columns of the receipt day. All splits are assembled in
 one plan keyed by ``split_id``. Each family table is unique on its join key,
 so the result has exactly one row per label row.
 
-Families 5 and 6 describe a receipt history chosen by ``history``:
-``'feature'`` uses the feature window (the legacy definition). Because the
-feature and label windows never overlap, those columns then only match
-label rows whose day also lies in the feature window. ``'label'`` computes
-them over the label window itself, so every label row meets its own day.
+Blocks 5 and 6 describe the feature window (``history='feature'``). With
+``history='label'`` they describe the receipts of the label window itself,
+joined on the receipt day, and include what lies around that day.
 """
 
 from __future__ import annotations
@@ -31,10 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponcraft.functions.calendar import calendar_columns
-from couponcraft.operators.coupon import coupon_family
+from couponcraft.operators.coupon import coupon_family, coupon_history, coupon_terms
 from couponcraft.operators.joins import null_safe_left_join
 from couponcraft.operators.merchant import merchant_family
-from couponcraft.operators.recency import recency_family
+from couponcraft.operators.recency import recency_family, receipt_history
 from couponcraft.operators.user_merchant import user_merchant_family
 from couponcraft.operators.user_offline import user_counts, user_offline_family
 from couponcraft.operators.user_online import online_counters, user_online_family
@@ -61,16 +60,14 @@ def label_window_history(tables: Tables) -> DataFrame:
     return with_terms(offline.unionByName(test))
 
 
-def assemble(labels: DataFrame, f: DataFrame, oc: DataFrame, history: DataFrame) -> DataFrame:
+def assemble(labels: DataFrame, f: DataFrame, oc: DataFrame, history: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Join the feature families onto the label rows and add calendar
     columns. ``f`` holds the feature-window rows, ``oc`` the online counters
-    per (split, shopper) and ``history`` the receipts families 5 and 6 describe."""
+    per (split, shopper) and ``history`` the tables of blocks 5 and 6 with their keys."""
     fam1 = user_offline_family(f)
     fam2 = user_online_family(f, oc)
     fam3 = merchant_family(f)
     fam4 = user_merchant_family(f)
-    fam5 = coupon_family(history)
-    fam6 = recency_family(history)
     shopper = user_counts(f).select(
         S,
         U,
@@ -88,16 +85,16 @@ def assemble(labels: DataFrame, f: DataFrame, oc: DataFrame, history: DataFrame)
         (fam2, [S, U]),
         (fam3, [S, U, C, M]),
         (fam4, [S, U, M]),
-        (fam5, [S, U, C, D]),
-        (fam6, [S, U, C, M, D]),
+        *history,
         (shopper, [S, U]),
     ]
     out = labels
-    for fam, keys in sorted(blocks, key=lambda b: len(b[1])):
-        if keys in ([S, U], [S, U, M]):
-            out = out.join(fam, keys, "left")
-        else:
+    for fam, keys in sorted(blocks, key=lambda b: (len(b[1]), b[1])):
+        # Only the families of whole receipts hold rows without a coupon.
+        if len(keys) > 3:
             out = null_safe_left_join(out, fam, keys)
+        else:
+            out = out.join(fam, keys, "left")
     features = [c for fam, keys in blocks for c in fam.columns if c not in keys]
     return out.select(S, *ID_COLUMNS, *features, *calendar_columns(F.col(D)), "label")
 
@@ -119,12 +116,13 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
         f = f.persist(StorageLevel.MEMORY_AND_DISK)
     labels = label_rows(tables.offline, tables.test, tables.plan)
     if history == "feature":
-        hist = f
+        blocks = coupon_history(f, coupon_terms(tables.offline, tables.test)) + receipt_history(f)
     else:
-        hist = label_window_history(tables)
+        receipts = label_window_history(tables)
         if persist:
-            hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-    return assemble(labels, f, oc, hist)
+            receipts = receipts.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = [(coupon_family(receipts), [S, U, C, D]), (recency_family(receipts), [S, U, C, M, D])]
+    return assemble(labels, f, oc, blocks)
 
 
 def training_union(table: DataFrame) -> DataFrame:
