@@ -1,5 +1,6 @@
 """Command line: run a writer job or any single query against a data folder.
 
+    python -m couponcraft import OFFLINE TEST ONLINE PLAN OUT   CSV exports and the plan's Parquet table as a data folder
     python -m couponcraft clean DATA OUT          clean tables and quarantines of the three logs
     python -m couponcraft labels DATA OUT         one label table per split
     python -m couponcraft features DATA OUT [--history feature|label]
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from couponcraft import jobs
 from couponcraft.plans import outputs
-from couponcraft.sources import sinks
+from couponcraft.sources import logs, sinks
 from couponcraft.streaming import jobs as streams
 
 
@@ -47,6 +48,9 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name)
         p.add_argument("data")
         p.add_argument("out")
+    p = sub.add_parser("import")
+    for name in ("offline_log", "test_log", "online_log", "plan", "out"):
+        p.add_argument(name)
     p = sub.add_parser("features")
     p.add_argument("data")
     p.add_argument("out")
@@ -58,7 +62,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"couponcraft-{args.command}").getOrCreate()
-    if args.command == "clean":
+    if args.command == "import":
+        files = {name: getattr(args, name) for name in ("offline_log", "test_log", "online_log")}
+        logs.import_logs(spark, files, args.out, spark.read.parquet(args.plan))
+    elif args.command == "clean":
         outputs.write_clean_offline_log(spark, args.data, args.out)
         outputs.write_clean_online_log(spark, args.data, args.out)
         outputs.write_clean_test_log(spark, args.data, args.out)

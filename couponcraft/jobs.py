@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from couponcraft.operators import (
     coupon,
     merchant,
+    point_in_time,
     quality,
     recency,
     sketches,
@@ -17,7 +18,7 @@ from couponcraft.operators import (
     user_online,
     windows,
 )
-from couponcraft.plans import assemble, metrics, model, outputs
+from couponcraft.plans import assemble, drift, metrics, model, outputs
 from couponcraft.sources.logs import Tables, load_tables
 
 
@@ -276,6 +277,21 @@ def training_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble.training_union(assemble.feature_tables(_tables(spark, data_dir)))
 
 
+def feature_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of every feature family and of the assembled table."""
+    return assemble.table_shapes(_tables(spark, data_dir))
+
+
+def point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coupon receipt with the history known before its day, so that no outcome leaks in."""
+    return point_in_time.point_in_time_table(_tables(spark, data_dir).offline)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has shifted between the newest labelled rows and the rows to score."""
+    return drift.feature_drift(_tables(spark, data_dir))
+
+
 # Model, scores and metrics ------------------------------------------------
 
 def exact_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,3 +332,8 @@ def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model trained on split 1, round count and AUC measured on split 2."""
     return model.holdout_auc(_tables(spark, data_dir))
+
+
+def coupon_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coupon, how well the model ranks its shoppers on held-out receipts."""
+    return model.coupon_auc(_tables(spark, data_dir))

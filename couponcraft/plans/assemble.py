@@ -25,6 +25,8 @@ joined on the receipt day, and include what lies around that day.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,9 +135,23 @@ def training_union(table: DataFrame) -> DataFrame:
     return binary.drop(S).distinct()
 
 
-def table_shapes(table: DataFrame) -> DataFrame:
-    """Rows per split and the column count of an assembled table, as a
-    report to check before training."""
-    return table.groupBy(S).agg(F.count(F.lit(1)).alias("rows")).select(
-        S, "rows", F.lit(len(table.columns)).alias("columns")
+def table_shapes(tables: Tables) -> DataFrame:
+    """Rows and columns of every feature family and of the assembled table,
+    per split: a report to check before training. Empty tables have 0 rows."""
+    f = feature_rows(tables.offline, tables.plan).persist(StorageLevel.MEMORY_AND_DISK)
+    built = {
+        "user_offline": user_offline_family(f),
+        "user_online": user_online_family(f, online_counters(tables.online, tables.plan)),
+        "merchant": merchant_family(f),
+        "user_merchant": user_merchant_family(f),
+        "coupon": coupon_family(f),
+        "recency": recency_family(f),
+        "assembled": feature_tables(tables),
+    }
+    names = [F.struct(F.lit(n).alias("feature_table"), F.lit(len(t.columns)).alias("columns")) for n, t in built.items()]
+    counts = [t.groupBy(S).agg(F.count(F.lit(1)).alias("rows")).withColumn("feature_table", F.lit(n)) for n, t in built.items()]
+    counted = reduce(DataFrame.unionByName, counts)
+    every = tables.plan.select(S, F.inline(F.array(*names)))
+    return every.join(counted, [S, "feature_table"], "left").select(
+        S, "feature_table", F.coalesce("rows", F.lit(0)).alias("rows"), "columns"
     )

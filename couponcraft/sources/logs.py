@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -85,6 +86,9 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         spark.read.option("header", True)
         .option("nullValue", "null")
         .option("dateFormat", "yyyyMMdd")
+        # A quoted text may hold line breaks, and quotes written twice.
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .schema(schema)
         .csv(path)
@@ -124,3 +128,28 @@ def load_tables(spark: SparkSession, data_dir: str) -> Tables:
         test=read_table(spark, data_dir, "test_log"),
         plan=read_table(spark, data_dir, "split_plan"),
     )
+
+
+def import_logs(spark: SparkSession, files: dict[str, str], out_dir: str, plan: DataFrame | None = None) -> None:
+    """Write CSV exports as the typed tables that every job reads.
+
+    ``files`` maps ``offline_log``, ``test_log`` and ``online_log`` to the path
+    of their export, a file or a folder of files; each file is read by one
+    task, since a quoted text may run over lines. The split plan is written
+    beside them if given.
+    """
+    readers = {"offline_log": read_offline_csv, "test_log": read_test_csv, "online_log": read_online_csv}
+    for name, path in files.items():
+        readers[name](spark, path).write.mode("overwrite").parquet(table_path(out_dir, name))
+    if plan is not None:
+        plan.write.mode("overwrite").parquet(table_path(out_dir, "split_plan"))
+
+
+def all_log_rows(tables: Tables) -> DataFrame:
+    """The rows of the three logs in one table, named by ``log``; columns that a log lacks are NULL."""
+    logs = {"offline_log": tables.offline, "test_log": tables.test, "online_log": tables.online.drop("logged_at")}
+    named = [t.withColumn("coupon_id", F.col("coupon_id").cast("string")).withColumn("log", F.lit(n)) for n, t in logs.items()]
+    offline, test, online = named
+    return offline.unionByName(test, allowMissingColumns=True).unionByName(online, allowMissingColumns=True).select(
+        "log", "user_id", "merchant_id", "action", "coupon_id", "discount_rate", "distance", "date_received", "date"
+    )
