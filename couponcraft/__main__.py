@@ -5,6 +5,7 @@
     python -m couponcraft labels DATA OUT         one label table per split
     python -m couponcraft features DATA OUT [--history feature|label]
     python -m couponcraft train DATA OUT          training union, predictions, feature scores, model
+    python -m couponcraft compare FEATURES OUT    AUC without each feature family, from the tables that "features" wrote
     python -m couponcraft query NAME DATA OUT     any batch or streaming query, result written as Parquet
 
 DATA holds ``offline_log``, ``online_log``, ``test_log`` and ``split_plan`` as
@@ -20,7 +21,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from couponcraft import jobs
-from couponcraft.plans import outputs
+from couponcraft.plans import feature_sets, outputs
 from couponcraft.sources import logs, sinks
 from couponcraft.streaming import jobs as streams
 
@@ -55,6 +56,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("data")
     p.add_argument("out")
     p.add_argument("--history", choices=("feature", "label"), default="feature")
+    p = sub.add_parser("compare")
+    p.add_argument("features")
+    p.add_argument("out")
     p = sub.add_parser("query")
     p.add_argument("name", choices=list(queries()))
     p.add_argument("data")
@@ -75,6 +79,8 @@ def main(argv: list[str] | None = None) -> None:
         outputs.write_feature_tables(spark, args.data, args.out, history=args.history)
     elif args.command == "train":
         outputs.run_training(spark, args.data, args.out)
+    elif args.command == "compare":
+        sinks.write_table(feature_sets.feature_set_auc(spark.read.parquet(args.features)), f"{args.out}/feature_set_auc")
     else:
         sinks.write_table(queries()[args.name](spark, args.data), f"{args.out}/{args.name}")
 

@@ -18,7 +18,9 @@ from couponcraft.operators import (
     user_online,
     windows,
 )
-from couponcraft.plans import assemble, drift, metrics, model, outputs
+from couponcraft.plans import assemble, drift, feature_sets, metrics, model, outputs
+from couponcraft.runtime import scratch_path
+from couponcraft.sources import sinks
 from couponcraft.sources.logs import Tables, load_tables
 
 
@@ -337,3 +339,11 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coupon, how well the model ranks its shoppers on held-out receipts."""
     return model.coupon_auc(_tables(spark, data_dir))
+
+
+def feature_set_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labelled feature tables, then train from them with each feature family left out in turn."""
+    folder = scratch_path(spark, "feature-tables")
+    labelled = model.of_label_source(_tables(spark, data_dir), "offline_log")
+    sinks.write_table(assemble.feature_tables(labelled), folder, ["split_id"])
+    return feature_sets.feature_set_auc(spark.read.parquet(folder))
