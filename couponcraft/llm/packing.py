@@ -1,13 +1,15 @@
 """Packing token sequences with a controlled source mixture.
 
-Documents wait in one queue per source. Every window of the training context is
-filled by deficit round-robin: a source earns tokens in proportion to its target
-share and the source with the largest credit is served next, so each window has
-several sources and the mixture stays on target from window to window.
-
-The corpus is cut into shards that are packed side by side. A shard starts with
-the credits that the shards before it leave behind, as if all were packed in one
-line.
+Every document has a place on a common line: the tokens of its source before it,
+divided by the share that the source is to have. Documents wait in one queue per
+source, and windows of the training context are filled by deficit round-robin:
+the source whose next token lies furthest back on the line has the largest
+deficit and is served next, so each window has several sources and the mixture
+stays on target from window to window.
+
+The corpus is cut into shards by ranges of the line, and these are packed side by
+side. Places count from the start of the corpus, so what a source is ahead or
+behind at a cut, about a document, carries over to the next shard.
 """
 
 from __future__ import annotations
@@ -22,19 +24,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from couponcraft.llm.text import LAST_ID
+from couponcraft.runtime import bounded_broadcast, cut_lineage
 
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 # Most tokens that a source places at a time.
 QUANTUM = 512
-SHARD_CHARS = 8_000_000
+SHARD_TOKENS = 2_000_000
 CACHED_WORDS = 300_000
 # A space inside a longer run of white space is split by what follows the run.
 SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
@@ -122,10 +126,11 @@ class WordEncoder:
 
 @dataclass
 class Waiting:
-    """A document in its queue, with the tokens placed so far."""
+    """A document in its queue, with its place on the line and the tokens placed so far."""
 
     doc_id: int | None
     ids: bytes
+    place: float
     placed: int = 0
 
 
@@ -135,27 +140,29 @@ class Packer:
     def __init__(self, shard: int, length: int) -> None:
         self.sequence = shard << 32
         self.length = length
-        self.queues: dict[str | None, deque[Waiting]] = defaultdict(deque)
-        self.credit: dict[str | None, float] = defaultdict(float)
-        self.share: dict[str | None, float] = {}
+        self.queues: dict[str, deque[Waiting]] = defaultdict(deque)
+        self.share: dict[str, float] = {}
         self.waiting = 0
         self.pieces: list[tuple] = []
 
-    def add(self, source: str | None, document: Waiting) -> None:
+    def add(self, source: str, document: Waiting) -> None:
         self.queues[source].append(document)
         self.waiting += len(document.ids) // 4
 
+    def _next_place(self, source: str) -> float:
+        """Where the next token of a source lies on the line."""
+        head = self.queues[source][0]
+        return head.place + head.placed / self.share[source]
+
     def fill(self, size: int) -> None:
         """Fill one sequence with ``size`` waiting tokens."""
         active = [s for s, q in self.queues.items() if q]
-        for source in active:
-            self.credit[source] += size * self.share.get(source, 0.0)
-        # The heap holds negative credits; numbers keep sources from being compared.
-        ranked = [(-self.credit[s], i) for i, s in enumerate(active)]
+        # Numbers keep sources from being compared.
+        ranked = [(self._next_place(s), i) for i, s in enumerate(active)]
         heapq.heapify(ranked)
         offset = 0
         while offset < size:
-            negative, i = ranked[0]
+            _, i = ranked[0]
             queue = self.queues[active[i]]
             head = queue[0]
             total = len(head.ids) // 4
@@ -167,10 +174,9 @@ class Packer:
             if head.placed == total:
                 queue.popleft()
             if queue:
-                heapq.heapreplace(ranked, (negative + take, i))
+                heapq.heapreplace(ranked, (self._next_place(active[i]), i))
             else:
                 heapq.heappop(ranked)
-            self.credit[active[i]] -= take
         self.waiting -= size
         self.sequence += 1
 
@@ -192,10 +198,21 @@ PIECES = (
 PIECE_TYPES = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")])
 
 
-def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int, buffered: int) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """Token ids in place of texts, each closed by the end id; small ids take two bytes each instead of four."""
     encode = WordEncoder(tokenizer)
     end = np.array([END_ID], dtype="<u4").tobytes()
+    for batch in batches:
+        ids = [np.frombuffer(encode(text) + end, dtype="<u4") for text in batch.column("text").to_pylist()]
+        stored = [(i.astype("<u2") if i.max() < 1 << 16 else i).tobytes() for i in ids]
+        kept = {c: batch.column(c) for c in ("source", "doc_id", "hash")}
+        yield pa.record_batch(kept | {"tokens": pa.array(map(len, ids), pa.int64()), "ids": pa.array(stored, pa.binary())})
+
+
+def _packed(batches: Iterator[pa.RecordBatch], length: int, buffered: int) -> Iterator[pa.RecordBatch]:
     packer, shard = None, None
+    # Per source, the part of the corpus that is read and the tokens of the source so far.
+    reached: dict[str, tuple[int, int]] = {}
 
     def pieces() -> pa.RecordBatch:
         columns = list(zip(*packer.pieces, strict=True)) or [[] for _ in PIECE_TYPES]
@@ -203,19 +220,22 @@ def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int, buff
         return pa.record_batch([pa.array(c, pa.int64()) for c in columns], schema=PIECE_TYPES)
 
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("shard", "credit", "share", "source", "doc_id", "text")), strict=True):
+        columns = ("shard", "source", "part", "before", "begin", "share", "doc_id", "tokens", "ids")
+        for row in zip(*(batch.column(c).to_pylist() for c in columns), strict=True):
             if row[0] != shard:
                 if packer:
                     packer.finish()
                     yield pieces()
                 shard = row[0]
-                packer = Packer(shard, length)
-            _, credit, share, source, doc_id, text = row
-            if share is not None:
-                packer.share[source] = share
-                packer.credit[source] = credit
-                continue
-            packer.add(source, Waiting(doc_id, encode(text) + end))
+                packer, reached = Packer(shard, length), {}
+            _, source, part, before, begin, share, doc_id, tokens, ids = row
+            if len(ids) < 4 * tokens:
+                ids = np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes()
+            known, passed = reached.get(source, (None, 0))
+            passed = passed if known == part else before
+            reached[source] = part, passed + tokens
+            packer.share[source] = share
+            packer.add(source, Waiting(doc_id, ids, begin + passed / share))
             packer.fill_whole(buffered)
         if packer:
             yield pieces()
@@ -224,16 +244,80 @@ def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int, buff
         yield pieces()
 
 
+def _source_key(source: Column | str) -> Column:
+    """A text that is never null and differs for every source and for none."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def _line(sizes: DataFrame, targets: DataFrame | None, total: int) -> tuple[DataFrame, Column]:
+    """Per source its ``share`` and where it ``begin``s on the line, and the tokens of all sources before a ``place``.
+
+    Sources with a target begin at 0. The others begin where the last of these
+    ends, and keep their share of the corpus.
+    """
+    own = F.col("own") / F.lit(float(max(total, 1)))
+    places, passed = [0.0], [0.0]
+    if targets is None:
+        sources = sizes.select("source", "own", F.lit(None).cast("double").alias("goal"))
+    else:
+        goals = targets.where("share > 0").select(_source_key("source").alias("source"), F.col("share").cast("double").alias("goal"))
+        sources = cut_lineage(sizes.join(goals, "source", "left").select("source", "own", "goal"))
+        listed = sorted((r["own"] / r["goal"], r["own"], r["goal"]) for r in sources.where("goal is not null").collect())
+        ended, rate = 0.0, sum(goal for _, _, goal in listed)
+        for end, tokens, goal in listed:
+            # Up to its end a source adds its share of the line, after it no more.
+            places.append(end)
+            passed.append(ended + end * rate)
+            ended, rate = ended + tokens, rate - goal
+    last = places[-1]
+    places.append(last + max(total, 1))
+    passed.append(float(total))
+
+    @F.pandas_udf("double")
+    def tokens_before(place: pd.Series) -> pd.Series:
+        return pd.Series(np.interp(place, places, passed))
+
+    begin = F.when(F.col("goal").isNull(), F.lit(last)).otherwise(F.lit(0.0))
+    return sources.select("source", F.coalesce("goal", own).alias("share"), begin.alias("begin")), tokens_before(F.col("place"))
+
+
+def _shards(sizes: DataFrame, targets: DataFrame | None, total: int) -> DataFrame:
+    """Where the shards cut each part of each source: ``source``, ``part``, ``share``, ``begin`` and ``cuts``.
+
+    ``sizes`` has ``source``, ``part``, ``hash`` and ``tokens``; the documents of
+    a source stand in line by part, then hash. ``cuts`` lists by first ``hash``
+    the ``shard`` and the tokens of the source ``before`` it.
+    """
+    parts = cut_lineage(sizes.groupBy("source", "part").agg(F.sum("tokens").alias("own")))
+    sources, tokens_before = _line(parts.groupBy("source").agg(F.sum("own").alias("own")), targets, total)
+    sooner = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select("source", "part", F.coalesce(F.sum("own").over(sooner), F.lit(0)).alias("base")).join(sources, "source")
+    sooner = Window.partitionBy("source", "part").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("base") + F.coalesce("within", F.lit(0))
+    placed = (
+        sizes.withColumn("within", F.sum("tokens").over(sooner))
+        .join(bases, ["source", "part"])
+        .withColumn("before", before)
+        .withColumn("place", F.col("begin") + F.col("before") / F.col("share"))
+        .withColumn("shard", F.floor(tokens_before / SHARD_TOKENS))
+    )
+    key = ["source", "part", "share", "begin"]
+    first = placed.groupBy(*key, "shard").agg(F.min(F.struct("hash", "before")).alias("first"))
+    cut = F.struct("first.hash", "shard", "first.before")
+    return first.groupBy(*key).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+
+
 def pack(
-    docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, targets: DataFrame | None = None, buffered: int = 64
+    docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, targets: DataFrame | None = None, buffered: int = 2048
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens (a power of two).
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.
     ``tokenizer`` is the path of a byte-level tokenizer file, readable by every
     task. ``targets`` (``source``, ``share``) sets the mixture; by default
-    sources keep their share of the corpus. ``buffered`` sequences wait before
-    a window is filled, for sources to choose from.
+    sources keep their share of the corpus. Sources without a target come after
+    those that have one. ``buffered`` sequences wait before a window is filled,
+    for sources to choose from; by default these are more than a shard has.
 
     Returns one row per piece: ``doc_id``, ``start`` (token ids of the document
     before it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
@@ -245,39 +329,20 @@ def pack(
     own. Repeated rows are packed each.
     """
     text = F.coalesce("text", F.lit(""))
-    total = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    shards = 1 + total // SHARD_CHARS
-    place = F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID)))
-    rows = docs.select(
-        F.pmod(place, F.lit(shards)).cast("long").alias("shard"), place.alias("place"), "source", "doc_id", text.alias("text")
-    )
-    parts = rows.groupBy("shard", "source").agg((F.sum(F.length("text")) + F.count(F.lit(1))).alias("own"))
-    if targets is None:
-        targets = parts.groupBy("source").agg(F.sum("own").alias("own")).withColumn(
-            "share", F.col("own") / F.sum("own").over(Window.partitionBy())
-        ).select("source", "share")
-    sooner = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    line = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    passed = parts.groupBy("shard").agg(F.sum("own").alias("all")).select(
-        "shard", F.coalesce(F.sum("all").over(line), F.lit(0)).alias("passed")
-    )
-    goals = targets.select(F.col("source").alias("goal"), "share")
-    credits = (
-        parts.withColumn("served", F.coalesce(F.sum("own").over(sooner), F.lit(0)))
-        .join(passed, "shard")
-        .join(goals, F.col("source").eqNullSafe(F.col("goal")), "left")
-        .select(
-            "shard",
-            F.lit(None).cast("long").alias("place"),
-            "source",
-            F.lit(None).cast("long").alias("doc_id"),
-            F.lit("").alias("text"),
-            F.coalesce("share", F.lit(0.0)).alias("share"),
-            (F.coalesce("share", F.lit(0.0)) * F.col("passed") - F.col("served")).cast("double").alias("credit"),
-        )
+    # The text spreads rows without an id.
+    place = F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID)), text)
+    texts = docs.select(_source_key("source").alias("source"), F.col("doc_id").cast("long"), place.alias("hash"), text.alias("text"))
+    stored = "source string, doc_id long, hash long, tokens long, ids binary"
+    encoded = cut_lineage(texts.mapInArrow(lambda batches: _encoded(batches, tokenizer), stored))
+    sizes = cut_lineage(encoded.groupBy("source", "hash").agg(F.sum("tokens").alias("tokens")))
+    total = sizes.agg(F.sum("tokens")).first()[0] or 0
+    part = F.pmod("hash", F.lit(1 + total // SHARD_TOKENS)).alias("part")
+    shards = bounded_broadcast(cut_lineage(_shards(sizes.select("*", part), targets, total)))
+    cut = F.element_at(F.filter("cuts", lambda c: c["hash"] <= F.col("hash")), -1)
+    rows = encoded.select("*", part).join(shards, ["source", "part"]).withColumn("cut", cut)
+    dealt = (
+        rows.select("cut.shard", "source", "part", "cut.before", "begin", "share", "doc_id", "tokens", "ids", "hash")
+        .repartition("shard")
+        .sortWithinPartitions("shard", "part", "hash", "doc_id")
     )
-    none = F.lit(None).cast("double")
-    # The credits of a shard have no place, so they sort before its documents.
-    whole = rows.withColumns({"share": none, "credit": none}).unionByName(credits)
-    dealt = whole.repartition("shard").sortWithinPartitions("shard", "place", "doc_id")
-    return dealt.mapInArrow(lambda batches: _packed(batches, tokenizer, length, buffered * length), PIECES)
+    return dealt.mapInArrow(lambda batches: _packed(batches, length, buffered * length), PIECES)
