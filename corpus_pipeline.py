@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponcraft.llm import line_quality, line_runs, mixing, packing, simhash
@@ -19,6 +19,11 @@ from couponcraft.llm.text import LAST_ID, word_count
 from couponcraft.runtime import scratch_path
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of all columns, so rows that share an id, or have none, stay apart unless they are equal."""
+    return F.xxhash64(*[F.col(c) for c in docs.columns], *[F.col(c).isNull() for c in docs.columns])
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop bad lines, and the documents that fail as a whole."""
     kept = line_quality.judge_lines(docs).where("quality.kept")
@@ -34,19 +39,20 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, max_bits=2, shingle_words=3)
-    key = F.coalesce("doc_id", F.lit(LAST_ID))
-    first = groups.where(key == F.col("component_id")).select(key.alias("key")).distinct()
-    return docs.withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest id, or any if none has one."""
+    keyed = docs.withColumns({"key": row_key(docs), "id": F.coalesce("doc_id", F.lit(LAST_ID))})
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), max_bits=2, shingle_words=3)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(keyed.select("key", "id"), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")).select("first.*")
+    return keyed.join(first, ["id", "key"], "left_semi").dropDuplicates(["id", "key"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source supplies its share of words."""
-    key = F.coalesce("doc_id", F.lit(LAST_ID))
-    mixed = mixing.mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    copies = mixed.groupBy(key.alias("key")).agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
-    taken = docs.withColumn("key", key).join(copies, "key").dropDuplicates(["key"])
+    keyed = docs.withColumn("key", row_key(docs))
+    mixed = mixing.mix(keyed.select(F.col("key").alias("doc_id"), "source", word_count(F.col("text")).alias("size")))
+    copies = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+    taken = keyed.join(copies, "key").dropDuplicates(["key"])
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
