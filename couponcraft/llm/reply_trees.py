@@ -34,6 +34,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
+def _keyed(table: DataFrame) -> DataFrame:
+    """``tree_id`` inside a struct, which is never null, so that joins find trees without an id too."""
+    return table.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
+
+
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """Every root-to-leaf path: ``tree_id``, ``path`` (message ids), ``score``.
 
@@ -41,8 +46,9 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     ids are unique within a tree. A message without a parent in its tree is a
     root. Messages that only answer each other in a circle are on no path. The
     score of a path is the mean score of its messages; a null score is 0.
+    Messages without a ``tree_id`` form one tree.
     """
-    nodes = messages.select(
+    nodes = _keyed(messages).select(
         "tree_id", "message_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
     )
     parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
@@ -59,7 +65,7 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
         done = ended if done is None else done.unionByName(ended)
         grown = level.where(F.col("replies").isNotNull())
         if grown.isEmpty():
-            return done
+            return done.withColumn("tree_id", F.col("tree_id.id"))
         level = grown.select("tree_id", "path", F.col("score").alias("so_far"), F.inline("replies")).select(
             "tree_id",
             F.concat("path", F.array("message_id")).alias("path"),
@@ -75,10 +81,10 @@ def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
     length) spans, in code points, of the assistant texts, on which a model is
     to be trained. A null role or text counts as empty.
     """
-    steps = paths.select("tree_id", "path", F.posexplode("path").alias("step", "message_id"))
+    steps = _keyed(paths).select("tree_id", "path", F.posexplode("path").alias("step", "message_id"))
     body = escape(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(TEXT))
-    turns = messages.select(
+    turns = _keyed(messages).select(
         "tree_id", "message_id", head.alias("head"), body.alias("body"), (F.col("role") == "assistant").alias("trained")
     )
     whole = (
@@ -96,7 +102,7 @@ def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
     text = F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "")
     return whole.select(
-        "tree_id",
+        F.col("tree_id.id").alias("tree_id"),
         "path",
         text.alias("formatted"),
         F.aggregate("turns", start, step, lambda state: state["spans"]).alias("loss_spans"),
