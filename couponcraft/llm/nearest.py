@@ -5,6 +5,10 @@ transforms) and named by the signed axis it then points along. Close vectors
 often share that axis. Several tables with their own rotations are kept; a
 query looks at its best axes in each, and the vectors found are ranked by their
 exact distance.
+
+Hashing sees directions only. Vectors are therefore first put on a sphere by the
+inverse stereographic projection, which keeps small distances in proportion, so
+that vectors of different lengths point apart.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from couponcraft.runtime import cut_lineage
 
 TABLES = 10
-PROBES = 8
+PROBES = 16
 ROTATIONS = 3
 ALL_AXES = 2**31
 # Vectors of one bucket that a task handles at a time; larger buckets are sliced.
@@ -46,6 +50,21 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return turned
 
 
+def on_sphere(vectors: np.ndarray, table: int, scale: float) -> np.ndarray:
+    """Unit vectors whose directions also tell lengths apart; those of length ``scale`` keep their direction.
+
+    The height that the projection adds is laid along a random direction of the
+    table instead of a dimension of its own, which could double the axes.
+    """
+    vectors = vectors / scale
+    squares = (vectors**2).sum(axis=1, keepdims=True)
+    dims = vectors.shape[1]
+    up = np.random.default_rng([table, dims, 1]).choice([-1.0, 1.0], dims) / np.sqrt(dims)
+    # Both parts are divided by 1 + squares in the projection; only the direction matters here.
+    lifted = 2 * vectors + (squares - 1) * up
+    return lifted / np.maximum(np.linalg.norm(lifted, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
 def best_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     """The ``probes`` signed axes nearest to each vector, best first; axis i is i or, if negative, ~i."""
     turned = rotated(vectors, table)
@@ -84,16 +103,29 @@ def distinct_vectors(embeddings: DataFrame, keep: int) -> DataFrame:
     return parts.groupBy("vector").agg(F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, keep).alias("ids"))
 
 
-def _hashed(rows: DataFrame, tables: int, probes: int) -> DataFrame:
+def typical_lengths(points: DataFrame) -> dict[int, float]:
+    """A length that 70 % of the vectors don't exceed, by their size in bytes.
+
+    With this scale more neighbours are found than with the median when lengths vary widely.
+    """
+
+    @F.pandas_udf("double")
+    def length(vectors: pd.Series) -> pd.Series:
+        return vectors.map(lambda v: float(np.linalg.norm(np.frombuffer(v, dtype="<f8"))))
+
+    sizes = points.select(F.length("vector").alias("width"), length("vector").alias("length"))
+    return {r["width"]: r["typical"] for r in sizes.groupBy("width").agg(F.percentile_approx("length", 0.7).alias("typical")).collect()}
+
+
+def _hashed(rows: DataFrame, tables: int, probes: int, scales: dict[int, float]) -> DataFrame:
     """Each row once per table and probed axis, with ``width``, ``table`` and ``axis``."""
 
     @F.pandas_udf("array<array<int>>")
     def axes(vectors: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(vectors), dtype=object)
-        for _, places in vectors.groupby(vectors.map(len)).indices.items():
+        for width, places in vectors.groupby(vectors.map(len)).indices.items():
             block = _vectors(vectors.iloc[places])
-            block = block / np.linalg.norm(block, axis=1, keepdims=True)
-            found = np.stack([best_axes(block, t, probes) for t in range(tables)], axis=1).astype(np.int32)
+            found = np.stack([best_axes(on_sphere(block, t, scales.get(width, 1.0)), t, probes) for t in range(tables)], axis=1).astype(np.int32)
             for place, row in zip(places, found, strict=True):
                 out[place] = list(row)
         return out
@@ -102,10 +134,10 @@ def _hashed(rows: DataFrame, tables: int, probes: int) -> DataFrame:
     return spread.withColumn("axis", F.explode("axes")).drop("axes")
 
 
-def _search(points: DataFrame, queries: DataFrame, keep: int, tables: int, probes: int, slices: int) -> DataFrame:
+def _search(points: DataFrame, queries: DataFrame, keep: int, tables: int, probes: int, slices: int, scales: dict[int, float]) -> DataFrame:
     """Per query the ``keep`` nearest ids found: ``query``, ``nearest`` array of (distance, vec_id)."""
-    index = _hashed(points, tables, 1).withColumn("slice", F.pmod(F.xxhash64("vector"), F.lit(slices)).cast("int"))
-    asked = _hashed(queries, tables, probes).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    index = _hashed(points, tables, 1, scales).withColumn("slice", F.pmod(F.xxhash64("vector"), F.lit(slices)).cast("int"))
+    asked = _hashed(queries, tables, probes, scales).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     key = ["width", "table", "axis", "slice"]
 
     def rank(bucket: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -136,7 +168,7 @@ def nearest_neighbours(
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the distance in
     double precision; ties go to the smaller id. A query never finds its own id.
 
-    Hashing looks at directions, so it suits vectors of similar length. Vectors
+    Vectors may differ in length. Those
     that are null, zero or hold a null, infinite or NaN take no part, and
     vectors of different dimensions never meet. Equal vectors are hashed and
     compared once. A query that finds fewer than ``k`` others looks through every
@@ -144,15 +176,16 @@ def nearest_neighbours(
     """
     keep = k + 1
     points = cut_lineage(distinct_vectors(embeddings, keep))
+    scales = typical_lengths(points)
     slices = 1 + points.count() // BUCKET_ROWS
     # Every query row is kept, under the smallest id that asks for its vector.
     asked = queries.select("vec_id", "embedding").mapInArrow(_single, "vec_id long, vector binary")
     asked = cut_lineage(asked.distinct())
     distinct = cut_lineage(asked.groupBy("vector").agg(F.min("vec_id").alias("query")))
-    answers = cut_lineage(_search(points, distinct, keep, tables, probes, slices))
+    answers = cut_lineage(_search(points, distinct, keep, tables, probes, slices, scales))
     short = distinct.join(answers.where(F.size("nearest") == keep), "query", "left_anti")
     if not short.isEmpty():
-        exact = _search(points, short, keep, 1, ALL_AXES, slices)
+        exact = _search(points, short, keep, 1, ALL_AXES, slices, scales)
         answers = answers.where(F.size("nearest") == keep).unionByName(exact)
     others = F.slice(F.filter("nearest", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
     rows = asked.join(distinct, "vector").join(answers, "query").select(F.col("vec_id").alias("query_id"), "nearest")
