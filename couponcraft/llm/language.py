@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 DIMS = 512
 SEED = 7
-SYMBOL_BITS = 5
+# A code point has 21 bits, so three of them fit into a long.
+POINT_BITS = 21
+# Most letters and letter triples whose vectors a task remembers.
+CACHED_LETTERS = 20_000
+CACHED_TRIPLES = 32_768
 SPACE = 0
 UNKNOWN = "und"
 # Most languages that may be learned; their prototypes travel to every task.
@@ -28,17 +32,15 @@ MAX_LANGUAGES = 1_000
 
 
 @lru_cache(maxsize=1)
-def symbols() -> np.ndarray:
-    """A symbol per code point: letters share 31 symbols, all else is SPACE.
+def letter_table() -> np.ndarray:
+    """Every code point that is a letter stands for itself, all else for SPACE."""
+    return np.array([c if chr(c).isalpha() else SPACE for c in range(0x110000)], dtype=np.int32)
 
-    The letters a to z have symbols of their own; other letters are spread over
-    the rest by a multiplicative hash.
-    """
-    table = np.zeros(0x110000, dtype=np.uint8)
-    letters = np.array([c for c in range(0x110000) if chr(c).isalpha()])
-    table[letters] = 27 + (letters * 2654435761 % 2**32 >> 16) % 5
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    return table
+
+@lru_cache(maxsize=CACHED_LETTERS)
+def letter_vector(point: int) -> np.ndarray:
+    """The random vector of a letter, the same in every task."""
+    return np.random.default_rng([SEED, point]).choice(np.array([-1, 1], dtype=np.int8), DIMS)
 
 
 def sequences(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -47,39 +49,45 @@ def sequences(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     if not text:
         return none, none
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    letters = symbols()[points].astype(np.int64)
+    letters = letter_table()[points].astype(np.int64)
     if not letters.any():
         return none, none
     letters = np.concatenate(([SPACE], letters, [SPACE]))
     letters = letters[np.append(True, (letters[1:] != SPACE) | (letters[:-1] != SPACE))]
-    codes = (letters[:-2] << 2 * SYMBOL_BITS) | (letters[1:-1] << SYMBOL_BITS) | letters[2:]
-    counts = np.bincount(codes)
-    found = np.flatnonzero(counts)
-    return found, counts[found]
+    codes = (letters[:-2] << 2 * POINT_BITS) | (letters[1:-1] << POINT_BITS) | letters[2:]
+    return np.unique(codes, return_counts=True)
 
 
 class Profiles:
-    """Vectors of letter triples, made on first use; there are 2 ** (3 * SYMBOL_BITS) at most."""
+    """Vectors of letter triples, made on first use; when CACHED_TRIPLES are known, they are forgotten."""
 
     def __init__(self) -> None:
-        letters = np.random.default_rng(SEED).choice(np.array([-1, 1], dtype=np.int8), (1 << SYMBOL_BITS, DIMS))
-        self.places = [np.roll(letters, shift, axis=1) for shift in (2, 1, 0)]
-        self.row = np.full(1 << 3 * SYMBOL_BITS, -1, dtype=np.int32)
-        self.made = 0
-        self.vectors = np.empty((4096, DIMS), dtype=np.float32)
+        self.row: dict[int, int] = {}
+        self.vectors = np.empty((CACHED_TRIPLES, DIMS), dtype=np.float32)
+
+    def _make(self, codes: np.ndarray) -> None:
+        mask = (1 << POINT_BITS) - 1
+        vectors = np.ones((len(codes), DIMS), dtype=np.int8)
+        for place in (2, 1, 0):
+            points, which = np.unique((codes >> place * POINT_BITS) & mask, return_inverse=True)
+            vectors *= np.roll(np.stack([letter_vector(int(p)) for p in points]), place, axis=1)[which]
+        begin = len(self.row)
+        self.vectors[begin : begin + len(codes)] = vectors
+        self.row.update(zip(codes.tolist(), range(begin, begin + len(codes)), strict=True))
 
     def of(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        new = codes[self.row[codes] < 0]
-        if len(new):
-            mask = (1 << SYMBOL_BITS) - 1
-            a, b, c = self.places
-            end = self.made + len(new)
-            if end > len(self.vectors):
-                self.vectors = np.concatenate([self.vectors, np.empty((end, DIMS), dtype=np.float32)])
-            self.vectors[self.made : end] = a[new >> 2 * SYMBOL_BITS] * b[(new >> SYMBOL_BITS) & mask] * c[new & mask]
-            self.row[new] = np.arange(self.made, end)
-            self.made = end
-        return counts.astype(np.float32) @ self.vectors[self.row[codes]]
+        """The sum of the vectors of distinct triples, each taken ``counts`` times."""
+        profile = np.zeros(DIMS, dtype=np.float32)
+        for begin in range(0, len(codes), CACHED_TRIPLES):
+            part = codes[begin : begin + CACHED_TRIPLES]
+            new = np.array([c for c in part.tolist() if c not in self.row], dtype=np.int64)
+            if len(self.row) + len(new) > CACHED_TRIPLES:
+                self.row, new = {}, part
+            if len(new):
+                self._make(new)
+            rows = [self.row[c] for c in part.tolist()]
+            profile += counts[begin : begin + CACHED_TRIPLES].astype(np.float32) @ self.vectors[rows]
+        return profile
 
 
 @lru_cache(maxsize=1)
@@ -94,14 +102,9 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
             codes, counts = sequences(text)
             if len(codes):
-                total = totals.setdefault(lang, np.zeros(1 << 3 * SYMBOL_BITS))
-                total[codes] += counts / counts.sum()
-    for lang, total in totals.items():
-        codes = np.flatnonzero(total)
-        profile = np.zeros(DIMS)
-        for begin in range(0, len(codes), 4096):
-            part = codes[begin : begin + 4096]
-            profile += profiles().of(part, total[part])
+                total = totals.setdefault(lang, np.zeros(DIMS))
+                total += profiles().of(codes, counts / counts.sum())
+    for lang, profile in totals.items():
         yield pa.record_batch({"lang": [lang] * DIMS, "dim": np.arange(DIMS), "value": profile})
 
 
