@@ -1,14 +1,11 @@
 """Removal of passages that repeat a passage of an earlier document.
 
-A passage is a window of consecutive words. Equal windows are neighbours in the
-suffix tree of the corpus: they end in one node that is a window deep. The tree
-is never built in one place. Suffixes are dealt out by a prefix, so each task
-holds whole subtrees and looks for the deep nodes that several documents share.
-
-The prefix of a window is its anchor, the short word sequence inside it with the
-least hash: equal windows have equal anchors, and the windows around one anchor
-travel together as one row. Where a prefix is so frequent that its subtree would
-not fit into memory, it is lengthened to the whole window.
+A passage is a window of consecutive words. Windows are compared by 64-bit
+hashes, and dealt out so that equal ones meet in one task: by their anchor, the
+short word sequence inside the window with the least hash. Equal windows have
+equal anchors, and the windows around one anchor travel together as one row.
+Where an anchor is so frequent that its windows would not fit into memory, it is
+lengthened to the whole window.
 """
 
 from __future__ import annotations
