@@ -14,23 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from couponcraft.llm import (
+    hard_negatives,
     language,
     line_quality,
     line_runs,
     mixing,
     nearest,
     packing,
+    periodic_runs,
     reply_trees,
     secret_scan,
     simhash,
     substrings,
+    token_counts,
 )
 from couponcraft.llm.text import word_count
 
 
+# A document with more tokens does not fit into one context window.
+CONTEXT_TOKENS = 4096
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenizer_file("byte_bpe_50k.json")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +155,43 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest.nearest_neighbours(table, table.where("vec_id % 100 = 0"), k=10)
+
+
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context window."""
+    text = F.coalesce("text", F.lit(""))
+    n_tokens = token_counts.token_count(text, tokenizer_file("piece_bpe_32k.model"))
+    counted = documents(spark, data_dir).select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def periodic_stretches(documents: DataFrame) -> DataFrame:
+    """Per document, how many stretches repeat with a short period, the strongest of them, and digests of all and of the rest.
+
+    The strongest run spans the most periods; ties go to the first one, then to the shorter period.
+    """
+    found = documents.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+    def stronger(a: Column, b: Column) -> Column:
+        # Lengths over periods are compared as whole numbers. The runs come in order, so a tie keeps the first.
+        return F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), stronger)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("*", best.alias("best"))
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for vectors of whole numbers, whose scores are whole too."""
+    mined = hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+    return mined.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
