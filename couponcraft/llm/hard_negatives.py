@@ -26,34 +26,46 @@ from couponcraft.runtime import cut_lineage
 # Rows of one tree, and anchors that search it in one task.
 TREE_ROWS = 2_000
 ANCHOR_ROWS = 5_000
+# A branch with fewer rows is compared row by row.
+LEAF_ROWS = 64
 # Bounds are widened by this share of the largest possible score, against rounding.
 SLACK = 1e-7
 
 
 class Node:
-    """A centre, the distance to the farthest row below it, and the nodes of the next level.
+    """A centre, the rows that it covers, and the distance to the farthest of them.
 
-    The first child has the same centre. A node of a single row has no children.
+    ``centres`` holds the centres of the next level, its own first, and the rows
+    of branches too small to bound. ``children`` are the larger branches and
+    ``inner`` the places of their centres.
     """
 
     def __init__(self, centre: int, rows: np.ndarray, between: np.ndarray) -> None:
         self.centre, self.rows = centre, rows
         self.radius = float(between[centre, rows].max())
 
-    def split(self, reach: float, between: np.ndarray, vectors: np.ndarray) -> list[Node]:
-        """Give each row to the first centre within ``reach``; rows in no one's reach become centres."""
+    def split(self, reach: float, between: np.ndarray, vectors: np.ndarray) -> None:
+        """Give each row to the first centre within ``reach``; rows in no one's reach become centres.
+
+        With a ``reach`` of 0, the rows count as one place and are not divided.
+        """
+        centres: list[int] = []
+        inner: list[int] = []
         self.children: list[Node] = []
         centre, left = self.centre, self.rows
         while len(left):
-            near = (between[centre, left] <= reach) | (left == centre)
-            self.children.append(Node(centre, left[near], between))
-            left = left[~near]
+            near = (between[centre, left] <= reach) | (left == centre) | (reach == 0)
+            rows, left = left[near], left[~near]
+            if len(rows) > LEAF_ROWS and reach > 0:
+                inner.append(len(centres))
+                centres.append(centre)
+                self.children.append(Node(centre, rows, between))
+            else:
+                centres += [centre, *rows[rows != centre].tolist()]
             centre = int(left[0]) if len(left) else centre
-        self.centres = np.array([c.centre for c in self.children])
+        self.centres, self.inner = np.array(centres), np.array(inner, dtype=np.int64)
         self.vectors = vectors[self.centres]
         self.radii = np.array([c.radius for c in self.children])
-        self.inner = np.array([len(c.rows) > 1 for c in self.children])
-        return [c for c in self.children if len(c.rows) > 1]
 
 
 class CoverTree:
@@ -67,47 +79,63 @@ class CoverTree:
         between = np.sqrt(np.maximum(2 * self.square - 2 * augmented @ augmented.T, 0))
         # Nearer rows count as one place, which no smaller radius divides.
         place = 1e-6 * self.square**0.5
-        centre = Node(0, np.arange(len(vectors)), between)
-        # A node above the root, so that the root's centre is a child like any other.
-        self.top = Node(0, centre.rows, between)
-        waiting = [(n, centre.radius) for n in self.top.split(np.inf, between, vectors)]
+        self.root = Node(0, np.arange(len(vectors)), between)
+        waiting = [(self.root, self.root.radius)]
         while waiting:
             node, reach = waiting.pop()
-            reach = reach / 2 if node.radius > place else -1.0
-            waiting += [(n, reach) for n in node.split(reach, between, vectors)]
+            reach = reach / 2 if node.radius > place else 0.0
+            node.split(reach, between, vectors)
+            waiting += [(child, reach) for child in node.children]
 
-    def best(self, query: np.ndarray, usable: np.ndarray, k: int, low: float, high: float) -> list[tuple[float, int]]:
-        """The first ``k`` usable rows with ``low`` <= 100 * score <= ``high``, as (score, id).
+    def best(self, query: np.ndarray, usable: np.ndarray, k: int, windows: list[tuple[float, float]]) -> list[list[tuple[float, int]]]:
+        """For each window (low, high), the first ``k`` usable rows with ``low`` <= 100 * score <= ``high``, as (score, id).
 
-        Higher scores come first, ties by smaller id.
+        Higher scores come first, ties by smaller id. Windows share what one of
+        them has learned about a node.
         """
         scale = float(np.sqrt(query @ query / self.square)) if self.square else 0.0
         slack = SLACK * scale * self.square
-        found: list[tuple[float, int]] = []
-        nodes: list[tuple[float, int, bool, Node]] = [(-np.inf, 0, True, self.top)]
-        pushed = 0
-        while nodes:
-            bound, _, new, node = heappop(nodes)
-            floor = max(low / 100, -found[-1][0]) if len(found) == k else low / 100
-            if -bound < floor - slack:
-                break
+        least, most = min(low for low, _ in windows), max(high for _, high in windows)
+        known: dict[Node, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
+
+        def judge(node: Node, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            """The usable centres in order, as -score and id, and bounds of the scores below the inner children."""
             scores = node.vectors @ query
-            fits = usable[node.centres] & (100 * scores >= low) & (100 * scores <= high) & (scores >= floor - slack)
-            # The first centre was judged one level above.
-            fits[0] &= new
-            if fits.any():
-                ids, good = self.ids[node.centres[fits]], scores[fits]
-                first = np.lexsort((ids, -good))[:k]
-                found = sorted([*found, *zip((-good[first]).tolist(), ids[first].tolist(), strict=True)])[:k]
-                floor = max(floor, -found[-1][0]) if len(found) == k else floor
+            hundredfold = 100 * scores
+            fits = first + np.flatnonzero((usable[node.centres] & (hundredfold >= least) & (hundredfold <= most))[first:])
+            ids, falling = self.ids[node.centres[fits]], -scores[fits]
+            order = np.lexsort((ids, falling))
             # The query, brought to the length of the augmented rows, lies so far from each centre.
-            apart = np.sqrt(np.maximum(2 * self.square - 2 * scores / (scale or 1.0), 0))
-            upper = scale * (self.square - np.maximum(apart - node.radii, 0) ** 2 / 2)
-            lower = scale * (self.square - (apart + node.radii) ** 2 / 2)
-            for i in np.flatnonzero(node.inner & (upper >= floor - slack) & (lower <= high / 100 + slack)):
-                pushed += 1
-                heappush(nodes, (-float(upper[i]), pushed, False, node.children[i]))
-        return [(-score, vec_id) for score, vec_id in found]
+            apart = np.sqrt(np.maximum(2 * self.square - 2 * scores[node.inner] / (scale or 1.0), 0))
+            upper = scale * (self.square - np.maximum(apart - node.radii, 0) ** 2 / 2) + slack
+            lower = scale * (self.square - (apart + node.radii) ** 2 / 2) - slack
+            return falling[order], ids[order], upper, lower
+
+        def search(low: float, high: float) -> list[tuple[float, int]]:
+            found: list[tuple[float, int]] = []
+            nodes: list[tuple[float, int, Node]] = [(-np.inf, 0, self.root)]
+            pushed = 0
+            while nodes:
+                bound, _, node = heappop(nodes)
+                floor = -found[-1][0] if len(found) == k else low / 100
+                if -bound < floor:
+                    break
+                if node not in known:
+                    # The first centre was judged one level above.
+                    known[node] = judge(node, int(node is not self.root))
+                falling, ids, upper, lower = known[node]
+                begin = int(np.searchsorted(100 * falling, -high))
+                for score, vec_id in zip(falling[begin : begin + k].tolist(), ids[begin : begin + k].tolist(), strict=True):
+                    if -100 * score >= low:
+                        found.append((score, vec_id))
+                found = sorted(found)[:k]
+                floor = -found[-1][0] if len(found) == k else low / 100
+                for i in np.flatnonzero((upper >= floor) & (lower <= high / 100)):
+                    pushed += 1
+                    heappush(nodes, (-float(upper[i]), pushed, node.children[i]))
+            return [(-score, vec_id) for score, vec_id in found]
+
+        return [search(low, high) for low, high in windows]
 
 
 def usable_rows(embeddings: DataFrame) -> DataFrame:
@@ -146,9 +174,11 @@ def _search(points: DataFrame, asked: DataFrame, trees: int, k: int, same_label:
         if len(rows) and len(queries):
             ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
             tree = CoverTree(np.stack(rows["vector"]), ids)
-            for q in queries.itertuples():
-                usable = ((labels == q.label) & (ids != q.anchor_id)) if same_label else labels != q.label
-                out += [(q.anchor_id, q.positive_id, i, s) for s, i in tree.best(q.vector, usable, k, q.low, q.high)]
+            for anchor, asked in queries.groupby("anchor_id"):
+                label, vector = asked["label"].iat[0], asked["vector"].iat[0]
+                usable = ((labels == label) & (ids != anchor)) if same_label else labels != label
+                found = tree.best(vector, usable, k, list(zip(asked["low"], asked["high"], strict=True)))
+                out += [(anchor, p, i, s) for p, best in zip(asked["positive_id"], found, strict=True) for s, i in best]
         return pd.DataFrame(out, columns=["anchor_id", "positive_id", "vec_id", "score"])
 
     found = rows.groupBy(*key).cogroup(queries.groupBy(*key)).applyInPandas(search, "anchor_id long, positive_id long, vec_id long, score double")

@@ -114,7 +114,9 @@ def first_rows(vectors, ids, usable, query, k, low=-np.inf, high=np.inf):
     return [(-s, i) for s, i in sorted(fitting)[:k]]
 
 
-def test_cover_tree_equals_a_plain_search():
+@pytest.mark.parametrize("leaf_rows", [1, 64])
+def test_cover_tree_equals_a_plain_search(monkeypatch, leaf_rows):
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", leaf_rows)
     rng = np.random.default_rng(0)
     for turn in range(150):
         n, dims = int(rng.integers(1, 200)), int(rng.integers(1, 6))
@@ -128,8 +130,8 @@ def test_cover_tree_equals_a_plain_search():
         for query in [*vectors[:3], np.floor(rng.normal(size=dims) * 30)]:
             low, high = sorted(rng.normal(size=2) * 3000 * dims)
             usable, k = rng.random(n) < 0.7, int(rng.integers(1, 12))
-            assert tree.best(query, usable, k, low, high) == first_rows(vectors, ids, usable, query, k, low, high)
-            assert tree.best(query, usable, k, -np.inf, np.inf) == first_rows(vectors, ids, usable, query, k)
+            windows = [(low, high), (-np.inf, np.inf), (low / 2, high * 2)]
+            assert tree.best(query, usable, k, windows) == [first_rows(vectors, ids, usable, query, k, *w) for w in windows]
 
 
 @pytest.mark.parametrize("rows_at_once", [5_000, 7])
