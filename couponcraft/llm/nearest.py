@@ -81,14 +81,14 @@ def _vectors(column: pd.Series | list) -> np.ndarray:
 def _distinct(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
     """Distinct usable vectors of each batch with the ``keep`` smallest ids that have them."""
     for batch in batches:
-        found: dict[bytes, list[int]] = {}
+        found: dict[bytes, set[int]] = {}
         for vec_id, values in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist(), strict=True):
             if vec_id is None or not values or None in values:
                 continue
             vector = np.array(values, dtype="<f8")
             if np.isfinite(vector).all() and vector.any():
                 # Adding 0 makes -0 and 0 the same bytes.
-                found.setdefault((vector + 0.0).tobytes(), []).append(vec_id)
+                found.setdefault((vector + 0.0).tobytes(), set()).add(vec_id)
         yield pa.record_batch(
             {
                 "vector": pa.array(found.keys(), pa.binary()),
@@ -100,7 +100,7 @@ def _distinct(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Recor
 def distinct_vectors(embeddings: DataFrame, keep: int) -> DataFrame:
     """One row per distinct vector: ``vector`` (doubles as bytes) and its ``keep`` smallest ``ids``."""
     parts = embeddings.select("vec_id", "embedding").mapInArrow(lambda b: _distinct(b, keep), "vector binary, ids array<long>")
-    return parts.groupBy("vector").agg(F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, keep).alias("ids"))
+    return parts.groupBy("vector").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, keep).alias("ids"))
 
 
 def typical_lengths(points: DataFrame) -> dict[int, float]:
@@ -118,7 +118,7 @@ def typical_lengths(points: DataFrame) -> dict[int, float]:
 
 
 def _hashed(rows: DataFrame, tables: int, probes: int, scales: dict[int, float]) -> DataFrame:
-    """Each row once per table and probed axis, with ``width``, ``table`` and ``axis``."""
+    """Each row with its ``width`` and, per table, its probed ``axes``."""
 
     @F.pandas_udf("array<array<int>>")
     def axes(vectors: pd.Series) -> pd.Series:
@@ -130,15 +130,28 @@ def _hashed(rows: DataFrame, tables: int, probes: int, scales: dict[int, float])
                 out[place] = list(row)
         return out
 
-    spread = rows.select("*", F.length("vector").alias("width"), F.posexplode(axes("vector")).alias("table", "axes"))
-    return spread.withColumn("axis", F.explode("axes")).drop("axes")
+    return rows.select("*", F.length("vector").alias("width"), axes("vector").alias("axes"))
 
 
-def _search(points: DataFrame, queries: DataFrame, keep: int, tables: int, probes: int, slices: int, scales: dict[int, float]) -> DataFrame:
-    """Per query the ``keep`` nearest ids found: ``query``, ``nearest`` array of (distance, vec_id)."""
-    index = _hashed(points, tables, 1, scales).withColumn("slice", F.pmod(F.xxhash64("vector"), F.lit(slices)).cast("int"))
-    asked = _hashed(queries, tables, probes, scales).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    key = ["width", "table", "axis", "slice"]
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Each hashed row once per bucket that it names: ``width``, ``table`` and ``axis``."""
+    spread = rows.select("*", F.posexplode("axes").alias("table", "probed")).drop("axes")
+    return spread.withColumn("axis", F.explode("probed")).drop("probed")
+
+
+def _search(points: DataFrame, queries: DataFrame, keep: int, tables: int, probes: int, scales: dict[int, float]) -> DataFrame:
+    """Per query the ``keep`` nearest ids found: ``query``, ``nearest`` array of (distance, vec_id).
+
+    Only a bucket of more than BUCKET_ROWS vectors is sliced; a query then searches each of its slices.
+    """
+    index = _dealt(cut_lineage(_hashed(points, tables, 1, scales)))
+    bucket = ["width", "table", "axis"]
+    # At most two rows per table and dimension.
+    slices = F.broadcast(index.groupBy(*bucket).agg((1 + F.floor(F.count("*") / BUCKET_ROWS)).cast("int").alias("slices")))
+    index = index.join(slices, bucket).withColumn("slice", F.pmod(F.xxhash64("vector"), "slices").cast("int")).drop("slices")
+    asked = _dealt(_hashed(queries, tables, probes, scales)).join(slices, bucket)
+    asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+    key = [*bucket, "slice"]
 
     def rank(bucket: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, float, int]] = []
@@ -171,21 +184,20 @@ def nearest_neighbours(
     Vectors may differ in length. Those
     that are null, zero or hold a null, infinite or NaN take no part, and
     vectors of different dimensions never meet. Equal vectors are hashed and
-    compared once. A query that finds fewer than ``k`` others looks through every
+    compared once, and a repeated id counts once. A query that finds fewer than ``k`` others looks through every
     axis of one table, which is an exact search.
     """
     keep = k + 1
     points = cut_lineage(distinct_vectors(embeddings, keep))
     scales = typical_lengths(points)
-    slices = 1 + points.count() // BUCKET_ROWS
     # Every query row is kept, under the smallest id that asks for its vector.
     asked = queries.select("vec_id", "embedding").mapInArrow(_single, "vec_id long, vector binary")
     asked = cut_lineage(asked.distinct())
     distinct = cut_lineage(asked.groupBy("vector").agg(F.min("vec_id").alias("query")))
-    answers = cut_lineage(_search(points, distinct, keep, tables, probes, slices, scales))
+    answers = cut_lineage(_search(points, distinct, keep, tables, probes, scales))
     short = distinct.join(answers.where(F.size("nearest") == keep), "query", "left_anti")
     if not short.isEmpty():
-        exact = _search(points, short, keep, 1, ALL_AXES, slices, scales)
+        exact = _search(points, short, keep, 1, ALL_AXES, scales)
         answers = answers.where(F.size("nearest") == keep).unionByName(exact)
     others = F.slice(F.filter("nearest", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
     rows = asked.join(distinct, "vector").join(answers, "query").select(F.col("vec_id").alias("query_id"), "nearest")
