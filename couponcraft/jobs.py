@@ -18,8 +18,9 @@ from couponcraft.operators import (
     user_online,
     windows,
 )
+from couponcraft.operators.receipt_groups import receipt_groups
 from couponcraft.plans import assemble, drift, feature_sets, metrics, model, outputs
-from couponcraft.runtime import scratch_path
+from couponcraft.runtime import cut_lineage, scratch_path
 from couponcraft.sources import sinks
 from couponcraft.sources.logs import Tables, load_tables
 
@@ -29,6 +30,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.feature_rows(t.offline, t.plan)
 
 
+def _receipt_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counted feature window, stored so that every grain reads it instead of the log."""
+    return cut_lineage(receipt_groups(_features(spark, data_dir)))
+
+
 def _online(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return user_online.online_counters(t.online, t.plan)
@@ -127,7 +133,7 @@ def user_redeemed_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_offline_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_offline.user_offline_family(_features(spark, data_dir))
+    return user_offline.user_offline_features(_receipt_groups(spark, data_dir))
 
 
 # Shopper online and cross-channel features --------------------------------
@@ -183,7 +189,7 @@ def merchant_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merchant.merchant_family(_features(spark, data_dir))
+    return merchant.merchant_features(_receipt_groups(spark, data_dir))
 
 
 def merchant_redeem_delay(spark: SparkSession, data_dir: str) -> DataFrame:

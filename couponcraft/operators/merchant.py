@@ -8,10 +8,11 @@ or split the skewed side, where a window would put the shop in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponcraft.functions.labels import count_or_null, ratio, redeemed, rows, unused
+from couponcraft.operators import receipt_groups as groups
 
 S, U, M, C = "split_id", "user_id", "merchant_id", "coupon_id"
 
@@ -192,58 +193,53 @@ def approx_merchant_discount_quantiles(f: DataFrame, accuracy: int = 10_000) ->
 
 def merchant_family(f: DataFrame) -> DataFrame:
     """All shop features on each distinct (shopper, shop, coupon) of the
-    feature window, with the legacy guard rules: pair-attached values
+    feature window ``f``; see ``merchant_features``."""
+    return merchant_features(groups.receipt_groups(f))
+
+
+def merchant_features(g: DataFrame) -> DataFrame:
+    """All shop features on each distinct (shopper, shop, coupon), rolled up
+    from ``receipt_groups``, with the legacy guard rules: pair-attached values
     are NULL unless the pair had a redemption."""
-    base = f.select(S, U, M, C).distinct()
-    shop = f.groupBy(S, M).agg(
-        rows().alias("m_receipts"),
-        count_or_null(unused()).alias("m_unused"),
-        count_or_null(redeemed()).alias("m_redeemed"),
-        ratio(F.count_if(redeemed()), rows()).alias("m_redeem_rate"),
-        F.avg(F.when(redeemed(), F.col("rate"))).alias("m_rate_mean"),
-        F.median(F.when(redeemed(), F.col("rate"))).alias("m_rate_median"),
-        F.max(F.when(redeemed(), F.col("rate"))).alias("m_rate_max"),
-        F.min(F.when(redeemed(), F.col("rate"))).alias("m_rate_min"),
-        count_or_null(F.col("date").isNotNull()).alias("m_sales"),
-        F.min(F.when(redeemed(), F.col("distance"))).alias("m_distance_min"),
-        F.max(F.when(redeemed(), F.col("distance"))).alias("m_distance_max"),
-        F.avg(F.when(redeemed(), F.col("distance"))).alias("m_distance_mean"),
-        F.median(F.when(redeemed(), F.col("distance"))).alias("m_distance_median"),
+    # Shopper-side values: all windows share one shuffle by shopper, over one row per shop and coupon.
+    shop_of_user = Window.partitionBy(S, U, M)
+    base = g.groupBy(S, U, M, C).agg(groups.redeemed().alias("_redeemed"))
+    base = base.withColumns(
+        {
+            "m_user_redeemed": groups.null_if_none(F.sum("_redeemed").over(shop_of_user)),
+            "_first": F.row_number().over(shop_of_user.orderBy(C)) == 1,
+        }
     )
-    um = redeemed_user_merchant_pairs(f)
-    u_mean = um.groupBy(S, U).agg(F.avg("n").alias("u_mean_redeemed_per_merchant"))
-    m_mean = um.groupBy(S, M).agg(F.avg("n").alias("m_mean_redeemed_per_user"))
-    um_feat = (
-        um.join(u_mean, [S, U], "left")
-        .join(m_mean, [S, M], "left")
-        .select(S, U, M, F.col("n").alias("m_user_redeemed"), "u_mean_redeemed_per_merchant", "m_mean_redeemed_per_user")
+    per_shop = F.avg(F.when(F.col("_first"), F.col("m_user_redeemed"))).over(Window.partitionBy(S, U))
+    has_um = F.col("m_user_redeemed").isNotNull()
+    base = base.select(S, U, M, C, "m_user_redeemed", F.when(has_um, per_shop).alias("u_mean_redeemed_per_merchant"))
+
+    shop = g.groupBy(S, M).agg(
+        groups.receipts().alias("m_receipts"),
+        groups.null_if_none(groups.unused()).alias("m_unused"),
+        groups.null_if_none(groups.redeemed()).alias("m_redeemed"),
+        ratio(groups.redeemed(), groups.receipts()).alias("m_redeem_rate"),
+        groups.null_if_none(groups.sales()).alias("m_sales"),
+        *[stat.alias(f"m_{value}_{name}") for value in ("rate", "distance") for name, stat in groups.redeemed_values(value).items()],
     )
-    mc = redeemed_merchant_coupon_pairs(f)
-    m_coupon_mean = mc.groupBy(S, M).agg(F.avg("n").alias("m_mean_redeemed_per_coupon"))
-    c_merchant_mean = mc.groupBy(S, C).agg(F.avg("n").alias("c_mean_redeemed_per_merchant"))
-    # Both shop-level tables are keyed and partitioned alike; they meet once.
-    per_shop = _merchant_coupon_shares(f).join(m_coupon_mean, [S, M], "left").select(
-        S,
-        M,
-        F.col("ratio").alias("m_coupon_ratio"),
-        F.col("ratio_fixed").alias("m_coupon_ratio_fixed"),
-        "m_mean_redeemed_per_coupon",
+    users = g.groupBy(S, U, M).agg(groups.null_if_none(groups.redeemed()).alias("n"))
+    m_mean = users.groupBy(S, M).agg(F.avg("n").alias("m_mean_redeemed_per_user"))
+    coupons = g.groupBy(S, M, C).agg(groups.receipts().alias("rows"), groups.null_if_none(groups.redeemed()).alias("mc_redeemed"))
+    has_coupon = F.col(C).isNotNull()
+    m_coupons = coupons.groupBy(S, M).agg(
+        ratio(F.coalesce(F.sum("mc_redeemed"), F.lit(0)), F.sum("rows")).alias("m_coupon_ratio"),
+        ratio(F.count("mc_redeemed"), F.count_if(has_coupon)).alias("m_coupon_ratio_fixed"),
+        F.avg("mc_redeemed").alias("m_mean_redeemed_per_coupon"),
     )
-    mc_feat = (
-        mc.join(per_shop, [S, M], "left")
-        .join(c_merchant_mean, [S, C], "left")
-        .select(
-            S,
-            M,
-            C,
-            F.col("n").alias("mc_redeemed"),
-            "m_coupon_ratio",
-            "m_coupon_ratio_fixed",
-            "m_mean_redeemed_per_coupon",
-            "c_mean_redeemed_per_merchant",
-        )
+    c_mean = coupons.groupBy(S, C).agg(F.avg("mc_redeemed").alias("c_mean_redeemed_per_merchant"))
+
+    # The shop-level tables are partitioned alike; they meet before the wide table is shuffled by shop.
+    out = base.join(shop.join(m_mean, [S, M]).join(m_coupons, [S, M]), [S, M], "left")
+    out = out.join(coupons.select(S, M, C, "mc_redeemed"), [S, M, C], "left").join(c_mean, [S, C], "left")
+    of_pair = {"m_mean_redeemed_per_user": has_um} | dict.fromkeys(
+        ("m_coupon_ratio", "m_coupon_ratio_fixed", "m_mean_redeemed_per_coupon", "c_mean_redeemed_per_merchant"), F.col("mc_redeemed").isNotNull()
     )
-    out = base.join(shop, [S, M], "left").join(um_feat, [S, U, M], "left").join(mc_feat, [S, M, C], "left")
+    out = out.withColumns({name: F.when(qualifies, F.col(name)) for name, qualifies in of_pair.items()})
     return out.select(
         S,
         U,

@@ -8,10 +8,11 @@ Repeated rows count each time, as in the logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponcraft.functions.labels import count_or_null, ratio, redeemed, rows, unused
+from couponcraft.operators import receipt_groups as groups
 from couponcraft.operators.joins import null_safe_left_join
 
 S, U, M, C = "split_id", "user_id", "merchant_id", "coupon_id"
@@ -130,49 +131,68 @@ def user_redeemed_coupons(f: DataFrame) -> DataFrame:
 
 def user_offline_family(f: DataFrame) -> DataFrame:
     """All offline shopper features on each distinct (shopper, coupon, shop)
-    of the feature window.
+    of the feature window ``f``; see ``user_offline_features``."""
+    return user_offline_features(groups.receipt_groups(f))
+
+
+def _rate_of_terms(kind: str) -> Column:
+    """The redemption rate over the shopper's counted terms that share the row's threshold or amount off."""
+    none = F.struct(F.lit(0).cast("long").alias("redeemed"), F.lit(0).cast("long").alias("rows"))
+
+    def add(total: Column, terms: Column) -> Column:
+        same = terms[kind].eqNullSafe(F.col(kind))
+        return F.struct(
+            (total["redeemed"] + F.when(same, terms["redeemed"]).otherwise(0)).alias("redeemed"),
+            (total["rows"] + F.when(same, terms["rows"]).otherwise(0)).alias("rows"),
+        )
+
+    return F.aggregate("_terms", none, add, lambda total: ratio(total["redeemed"], total["rows"]))
+
+
+def user_offline_features(g: DataFrame) -> DataFrame:
+    """All offline shopper features on each distinct (shopper, coupon, shop),
+    rolled up from ``receipt_groups``.
 
     Guard rules follow the legacy feature set: a shopper-level count that
     was attached through a table of qualifying pairs is NULL unless
     the pair qualifies (e.g. ``u_unused`` needs ``uc_unused``).
     """
     # Both values come from one text, also where a coupon has several.
-    terms = F.min(F.when(F.col("threshold").isNotNull(), F.struct("threshold", "off"))).alias("terms")
-    base = f.groupBy(S, U, C, M).agg(terms).select(S, U, C, M, "terms.threshold", "terms.off")
-
-    user = f.groupBy(S, U).agg(
-        rows().alias("_u_receipts"),
-        F.count_if(unused()).alias("_u_unused"),
-        F.count_if(redeemed()).alias("_u_redeemed"),
-        F.avg(F.when(redeemed(), F.col("rate"))).alias("u_rate_mean"),
-        F.median(F.when(redeemed(), F.col("rate"))).alias("u_rate_median"),
-        F.min(F.when(redeemed(), F.col("rate"))).alias("u_rate_min"),
-        F.max(F.when(redeemed(), F.col("rate"))).alias("u_rate_max"),
-        F.min(F.when(redeemed(), F.col("distance"))).alias("u_distance_min"),
-        F.max(F.when(redeemed(), F.col("distance"))).alias("u_distance_max"),
-        F.avg(F.when(redeemed(), F.col("distance"))).alias("u_distance_mean"),
-        F.median(F.when(redeemed(), F.col("distance"))).alias("u_distance_median"),
+    terms = F.min(F.when(F.col("threshold").isNotNull(), F.struct("threshold", "off")))
+    base = g.groupBy(S, U, C, M).agg(
+        terms.alias("terms"), groups.receipts().alias("_n"), groups.unused().alias("_unused"), groups.redeemed().alias("_redeemed")
     )
-    pair = f.groupBy(S, U, C).agg(
-        rows().alias("uc_receipts"),
-        count_or_null(unused()).alias("uc_unused"),
-        count_or_null(redeemed()).alias("uc_redeemed"),
-    )
-    um = f.filter(redeemed()).groupBy(S, U, M).agg(rows().alias("u_merchant_redeemed"))
-    by_threshold = f.groupBy(S, "threshold").agg(ratio(F.count_if(redeemed()), rows()).alias("threshold_redeem_rate"))
-    by_off = f.groupBy(S, "off").agg(ratio(F.count_if(redeemed()), rows()).alias("off_redeem_rate"))
-    u_threshold = f.groupBy(S, U, "threshold").agg(
-        ratio(F.count_if(redeemed()), rows()).alias("u_threshold_redeem_rate")
+    # Totals of the shopper's pairs: all windows share one shuffle by shopper, over one row per coupon and shop.
+    coupon, shop = Window.partitionBy(S, U, C), Window.partitionBy(S, U, M)
+    base = base.select(
+        S,
+        U,
+        C,
+        M,
+        "terms.threshold",
+        "terms.off",
+        F.sum("_n").over(coupon).alias("uc_receipts"),
+        groups.null_if_none(F.sum("_unused").over(coupon)).alias("uc_unused"),
+        groups.null_if_none(F.sum("_redeemed").over(coupon)).alias("uc_redeemed"),
+        groups.null_if_none(F.sum("_redeemed").over(shop)).alias("u_merchant_redeemed"),
     )
-    u_off = f.groupBy(S, U, "off").agg(ratio(F.count_if(redeemed()), rows()).alias("u_off_redeem_rate"))
 
-    out = null_safe_left_join(base, pair, [S, U, C])
-    out = out.join(user, [S, U], "left")
-    out = out.join(um, [S, U, M], "left")
+    user = g.groupBy(S, U).agg(
+        groups.receipts().alias("_u_receipts"),
+        groups.unused().alias("_u_unused"),
+        groups.redeemed().alias("_u_redeemed"),
+        *[stat.alias(f"u_{value}_{name}") for value in ("rate", "distance") for name, stat in groups.redeemed_values(value).items()],
+    )
+    by_terms = g.groupBy(S, U, "threshold", "off").agg(groups.redeemed().alias("redeemed"), groups.receipts().alias("rows"))
+    # At most one entry per distinct terms.
+    user_terms = by_terms.groupBy(S, U).agg(F.collect_list(F.struct("threshold", "off", "redeemed", "rows")).alias("_terms"))
+    by_threshold = g.groupBy(S, "threshold").agg(ratio(groups.redeemed(), groups.receipts()).alias("threshold_redeem_rate"))
+    by_off = g.groupBy(S, "off").agg(ratio(groups.redeemed(), groups.receipts()).alias("off_redeem_rate"))
+
+    out = base.join(user, [S, U], "left").join(user_terms, [S, U], "left")
+    out = out.withColumns({"u_threshold_redeem_rate": _rate_of_terms("threshold"), "u_off_redeem_rate": _rate_of_terms("off")}).drop("_terms")
     out = null_safe_left_join(out, by_threshold, [S, "threshold"])
     out = null_safe_left_join(out, by_off, [S, "off"])
-    out = null_safe_left_join(out, u_threshold, [S, U, "threshold"])
-    out = null_safe_left_join(out, u_off, [S, U, "off"])
 
     has_um = F.col("u_merchant_redeemed").isNotNull()
     return out.select(

@@ -34,10 +34,11 @@ from pyspark.sql import functions as F
 from couponcraft.functions.calendar import calendar_columns
 from couponcraft.operators.coupon import coupon_family, coupon_history, coupon_terms
 from couponcraft.operators.joins import null_safe_left_join
-from couponcraft.operators.merchant import merchant_family
+from couponcraft.operators.merchant import merchant_features
 from couponcraft.operators.recency import recency_family, receipt_history
+from couponcraft.operators.receipt_groups import receipt_groups
 from couponcraft.operators.user_merchant import user_merchant_family
-from couponcraft.operators.user_offline import user_counts, user_offline_family
+from couponcraft.operators.user_offline import user_counts, user_offline_features
 from couponcraft.operators.user_online import online_counters, user_online_family
 from couponcraft.operators.windows import (
     feature_rows,
@@ -46,6 +47,7 @@ from couponcraft.operators.windows import (
     test_split_rows,
     with_terms,
 )
+from couponcraft.runtime import cut_lineage
 from couponcraft.sources.logs import Tables
 
 S, U, M, C, D = "split_id", "user_id", "merchant_id", "coupon_id", "date_received"
@@ -62,13 +64,13 @@ def label_window_history(tables: Tables) -> DataFrame:
     return with_terms(offline.unionByName(test))
 
 
-def assemble(labels: DataFrame, f: DataFrame, oc: DataFrame, history: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+def assemble(labels: DataFrame, f: DataFrame, g: DataFrame, oc: DataFrame, history: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Join the feature families onto the label rows and add calendar
-    columns. ``f`` holds the feature-window rows, ``oc`` the online counters
+    columns. ``f`` holds the feature-window rows, ``g`` their ``receipt_groups``, ``oc`` the online counters
     per (split, shopper) and ``history`` the tables of blocks 5 and 6 with their keys."""
-    fam1 = user_offline_family(f)
+    fam1 = user_offline_features(g)
     fam2 = user_online_family(f, oc)
-    fam3 = merchant_family(f)
+    fam3 = merchant_features(g)
     fam4 = user_merchant_family(f)
     shopper = user_counts(f).select(
         S,
@@ -116,6 +118,7 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
     oc = online_counters(tables.online, tables.plan)
     if persist:
         f = f.persist(StorageLevel.MEMORY_AND_DISK)
+    g = cut_lineage(receipt_groups(f)) if persist else receipt_groups(f)
     labels = label_rows(tables.offline, tables.test, tables.plan)
     if history == "feature":
         blocks = coupon_history(f, coupon_terms(tables.offline, tables.test)) + receipt_history(f)
@@ -124,7 +127,7 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
         if persist:
             receipts = receipts.persist(StorageLevel.MEMORY_AND_DISK)
         blocks = [(coupon_family(receipts), [S, U, C, D]), (recency_family(receipts), [S, U, C, M, D])]
-    return assemble(labels, f, oc, blocks)
+    return assemble(labels, f, g, oc, blocks)
 
 
 def training_union(table: DataFrame) -> DataFrame:
@@ -139,10 +142,11 @@ def table_shapes(tables: Tables) -> DataFrame:
     """Rows and columns of every feature family and of the assembled table,
     per split: a report to check before training. Empty tables have 0 rows."""
     f = feature_rows(tables.offline, tables.plan).persist(StorageLevel.MEMORY_AND_DISK)
+    g = cut_lineage(receipt_groups(f))
     built = {
-        "user_offline": user_offline_family(f),
+        "user_offline": user_offline_features(g),
         "user_online": user_online_family(f, online_counters(tables.online, tables.plan)),
-        "merchant": merchant_family(f),
+        "merchant": merchant_features(g),
         "user_merchant": user_merchant_family(f),
         "coupon": coupon_family(f),
         "recency": recency_family(f),

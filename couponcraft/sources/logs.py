@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from couponcraft.sources.csv_records import csv_records
+
 OFFLINE_SCHEMA = StructType(
     [
         StructField("user_id", LongType()),
@@ -82,17 +84,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("nullValue", "null")
-        .option("dateFormat", "yyyyMMdd")
-        # A quoted text may hold line breaks, and quotes written twice.
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )
+    """Columns bound by position. One large file is read by several tasks."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    options = {"nullValue": "null", "dateFormat": "yyyyMMdd", "escape": '"', "mode": "PERMISSIVE"}
+    return csv_records(spark, path).select(F.from_csv("value", columns, options).alias("row")).select("row.*")
 
 
 def read_offline_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -134,8 +129,7 @@ def import_logs(spark: SparkSession, files: dict[str, str], out_dir: str, plan:
     """Write CSV exports as the typed tables that every job reads.
 
     ``files`` maps ``offline_log``, ``test_log`` and ``online_log`` to the path
-    of their export, a file or a folder of files; each file is read by one
-    task, since a quoted text may run over lines. The split plan is written
+    of their export, a file or a folder of files. The split plan is written
     beside them if given.
     """
     readers = {"offline_log": read_offline_csv, "test_log": read_test_csv, "online_log": read_online_csv}

@@ -35,3 +35,30 @@ def test_test_and_online_csv(spark):
     online_path = _write("a,b,c,d,e,f,g\n4,5,2,fixed,fixed,null,20160702\n")
     o = read_online_csv(spark, online_path).first()
     assert (o.action, o.coupon_id, o.date_received, o.date) == (2, "fixed", None, dt.date(2016, 7, 2))
+
+
+def test_one_file_with_line_breaks_in_texts_is_read_by_many_tasks(spark):
+    # Made-up rows; texts hold line breaks, blank lines, doubled quotes and separators.
+    texts = ["0.9", "a\nb", 'say ""hi""\n', "\n\n", "x,y", "one\ntwo\nthree " + "long " * 60]
+    lines = [f'{i},2,{i},"{texts[i % 6]}",null,20160528,null' for i in range(2000)]
+    path = _write("\n".join(["u,m,c,\"rate\nof discount\",d,r,p", *lines[:1000], "", *lines[1000:]]) + "\n")
+    sizes = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        rows = {r.user_id: r for r in read_offline_csv(spark, path).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows) == 2000
+    assert all(rows[i].discount_rate == texts[i % 6].replace('""', '"') for i in range(2000))
+    assert {(r.merchant_id, r.distance, r.date_received, r.date) for r in rows.values()} == {(2, None, dt.date(2016, 5, 28), None)}
+
+
+def test_files_with_carriage_returns_and_empty_files(spark):
+    path = _write("a,b,c,d,e,f\r\n4,5,6,0.9,null,20160701\r\n")
+    assert [tuple(r) for r in read_test_csv(spark, path).collect()] == [(4, 5, 6, "0.9", None, dt.date(2016, 7, 1))]
+    assert read_test_csv(spark, _write("")).count() == 0
+    assert read_test_csv(spark, _write("a,b,c,d,e,f\n")).count() == 0
