@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from couponcraft.operators import (
     coupon,
+    histories,
     merchant,
     point_in_time,
     quality,
@@ -290,6 +291,20 @@ def feature_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble.table_shapes(_tables(spark, data_dir))
 
 
+def merchant_rolling_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return histories.merchant_rolling_history(t.offline, t.test)
+
+
+def redemption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.redemption_curve(load_tables(spark, data_dir).offline)
+
+
+def online_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return histories.online_to_store(t.offline, t.online)
+
+
 def point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coupon receipt with the history known before its day, so that no outcome leaks in."""
     return point_in_time.point_in_time_table(_tables(spark, data_dir).offline)
