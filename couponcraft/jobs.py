@@ -19,7 +19,7 @@ from couponcraft.operators import (
     user_online,
     windows,
 )
-from couponcraft.operators.receipt_groups import receipt_groups
+from couponcraft.operators.receipt_groups import window_groups
 from couponcraft.plans import assemble, drift, feature_sets, metrics, model, outputs
 from couponcraft.runtime import cut_lineage, scratch_path
 from couponcraft.sources import sinks
@@ -32,8 +32,9 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _receipt_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counted feature window, stored so that every grain reads it instead of the log."""
-    return cut_lineage(receipt_groups(_features(spark, data_dir)))
+    """The counted feature windows, stored so that every grain reads it instead of the log."""
+    t = load_tables(spark, data_dir)
+    return cut_lineage(window_groups(t.offline, t.plan))
 
 
 def _online(spark: SparkSession, data_dir: str) -> DataFrame:

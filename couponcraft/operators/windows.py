@@ -74,6 +74,15 @@ def rows_by_window(log: DataFrame, plan: DataFrame, lo: str, hi: str, date_col:
     return joined.select("window_from", "window_to", *[pruned[c] for c in log.columns])
 
 
+def rows_with_splits(log: DataFrame, plan: DataFrame, lo: str, hi: str, date_col: str = "date_received") -> DataFrame:
+    """Each ``log`` row of any ``[lo, hi]`` window once, with ``splits``: the ids
+    of all splits whose window holds its ``date_col``. Days in the same splits
+    can be aggregated together before the result is handed to each split."""
+    days = window_days(plan, lo, hi).groupBy("window_day").agg(F.sort_array(F.collect_set("split_id")).alias("splits"))
+    joined, pruned = _join_days(log, days, date_col)
+    return joined.select("splits", *[pruned[c] for c in log.columns])
+
+
 def to_splits(by_window: DataFrame, plan: DataFrame, lo: str, hi: str) -> DataFrame:
     """Replace ``window_from``/``window_to`` by the ``split_id`` of every
     split whose ``[lo, hi]`` window it is. The plan side is configuration,

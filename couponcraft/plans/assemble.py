@@ -36,7 +36,7 @@ from couponcraft.operators.coupon import coupon_family, coupon_history, coupon_t
 from couponcraft.operators.joins import null_safe_left_join
 from couponcraft.operators.merchant import merchant_features
 from couponcraft.operators.recency import recency_family, receipt_history
-from couponcraft.operators.receipt_groups import receipt_groups
+from couponcraft.operators.receipt_groups import window_groups
 from couponcraft.operators.user_merchant import user_merchant_family
 from couponcraft.operators.user_offline import user_counts, user_offline_features
 from couponcraft.operators.user_online import online_counters, user_online_family
@@ -66,7 +66,7 @@ def label_window_history(tables: Tables) -> DataFrame:
 
 def assemble(labels: DataFrame, f: DataFrame, g: DataFrame, oc: DataFrame, history: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Join the feature families onto the label rows and add calendar
-    columns. ``f`` holds the feature-window rows, ``g`` their ``receipt_groups``, ``oc`` the online counters
+    columns. ``f`` holds the feature-window rows, ``g`` their ``window_groups``, ``oc`` the online counters
     per (split, shopper) and ``history`` the tables of blocks 5 and 6 with their keys."""
     fam1 = user_offline_features(g)
     fam2 = user_online_family(f, oc)
@@ -118,7 +118,8 @@ def feature_tables(tables: Tables, history: str = "feature", persist: bool = Tru
     oc = online_counters(tables.online, tables.plan)
     if persist:
         f = f.persist(StorageLevel.MEMORY_AND_DISK)
-    g = cut_lineage(receipt_groups(f)) if persist else receipt_groups(f)
+    g = window_groups(tables.offline, tables.plan)
+    g = cut_lineage(g) if persist else g
     labels = label_rows(tables.offline, tables.test, tables.plan)
     if history == "feature":
         blocks = coupon_history(f, coupon_terms(tables.offline, tables.test)) + receipt_history(f)
@@ -142,7 +143,7 @@ def table_shapes(tables: Tables) -> DataFrame:
     """Rows and columns of every feature family and of the assembled table,
     per split: a report to check before training. Empty tables have 0 rows."""
     f = feature_rows(tables.offline, tables.plan).persist(StorageLevel.MEMORY_AND_DISK)
-    g = cut_lineage(receipt_groups(f))
+    g = cut_lineage(window_groups(tables.offline, tables.plan))
     built = {
         "user_offline": user_offline_features(g),
         "user_online": user_online_family(f, online_counters(tables.online, tables.plan)),
