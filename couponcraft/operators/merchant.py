@@ -203,7 +203,7 @@ def merchant_features(g: DataFrame) -> DataFrame:
     are NULL unless the pair had a redemption."""
     # Shopper-side values: all windows share one shuffle by shopper, over one row per shop and coupon.
     shop_of_user = Window.partitionBy(S, U, M)
-    base = g.groupBy(S, U, M, C).agg(groups.redeemed().alias("_redeemed"))
+    base = g.groupBy(S, U, M, C).agg(groups.redeemed().alias("_redeemed")).repartition(S, U)
     base = base.withColumns(
         {
             "m_user_redeemed": groups.null_if_none(F.sum("_redeemed").over(shop_of_user)),

@@ -10,7 +10,7 @@ one shopper or shop dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponcraft.functions.calendar import yyyymmdd
@@ -41,8 +41,6 @@ class _Grains:
         self.um = _grain_sum(self.base, [S, U, M], "user_merchant_receipts")
         self.uc = _grain_sum(self.base, [S, U, C], "user_coupon_receipts")
         self.mc = _grain_sum(self.base, [S, M, C], "merchant_coupon_receipts")
-        self.ud = _grain_sum(self.base, [S, U, D], "user_day_receipts")
-        self.ucd = _grain_sum(self.base, [S, U, C, D], "user_coupon_day_receipts")
 
     def user(self) -> DataFrame:
         """Per shopper: receipts, distinct shops, the sum of those shop ids
@@ -66,26 +64,39 @@ class _Grains:
         return by_coupon.join(by_user, [S, M], "left")
 
 
+def _with_shopper_columns(base: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add window columns whose partitions all lie within one shopper.
+
+    They share one shuffle by shopper. The rows are already counted, so a shopper has one
+    per shop, coupon and day, however many receipts were logged.
+    """
+    return base.repartition(S, U).withColumns(columns)
+
+
+def _total(*keys: str) -> Column:
+    return F.sum("n").over(Window.partitionBy(S, *keys))
+
+
+_SHOPPER_COUNTS = {
+    "user_receipts": (U,),
+    "user_coupon_receipts": (U, C),
+    "user_merchant_receipts": (U, M),
+    "user_day_receipts": (U, D),
+    "user_coupon_day_receipts": (U, C, D),
+}
+
+
+def _shopper_counts() -> dict[str, Column]:
+    return {name: _total(*keys) for name, keys in _SHOPPER_COUNTS.items()}
+
+
 def receipt_counts(f: DataFrame) -> DataFrame:
     """Per distinct (shopper, shop, coupon, day): receipts sharing its
     shopper; shopper and coupon; shopper and shop; shopper and day; shopper,
     coupon and day; shop; shop and coupon. NULL coupon is a value."""
-    base = _receipt_base(f)
-    out = base.select(S, U, M, C, D)
-    for keys, name in _RECEIPT_GRAINS:
-        out = null_safe_left_join(out, _grain_sum(base, keys, name), keys)
-    return out
-
-
-_RECEIPT_GRAINS = [
-    ([S, U], "user_receipts"),
-    ([S, U, C], "user_coupon_receipts"),
-    ([S, U, M], "user_merchant_receipts"),
-    ([S, U, D], "user_day_receipts"),
-    ([S, U, C, D], "user_coupon_day_receipts"),
-    ([S, M], "merchant_receipts"),
-    ([S, M, C], "merchant_coupon_receipts"),
-]
+    out = _with_shopper_columns(_receipt_base(f), _shopper_counts()).drop("n")
+    out = null_safe_left_join(out, f.groupBy(S, M).agg(rows().alias("merchant_receipts")), [S, M])
+    return null_safe_left_join(out, f.groupBy(S, M, C).agg(rows().alias("merchant_coupon_receipts")), [S, M, C])
 
 
 def distinct_counts(f: DataFrame) -> DataFrame:
@@ -188,33 +199,42 @@ def user_receipt_gaps(f: DataFrame) -> DataFrame:
     return _gaps(days, [S, U])
 
 
+def _shopper_timing() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Receipts on other days, the nearest other days of the same coupon, and
+    distinct shops and coupons, over rows that may share a day. The second
+    columns build on the first."""
+    number = F.unix_date(D)
+    earlier, later = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    of_user, of_coupon = Window.partitionBy(S, U).orderBy(number), Window.partitionBy(S, U, C).orderBy(number)
+    user = Window.partitionBy(S, U)
+    first_of_shop = F.row_number().over(Window.partitionBy(S, U, M).orderBy(D, C)) == 1
+    first_of_coupon = F.row_number().over(of_coupon) == 1
+    return {
+        "before": -F.coalesce(F.sum("n").over(of_user.rangeBetween(*earlier)), F.lit(0)),
+        "after": F.coalesce(F.sum("n").over(of_user.rangeBetween(*later)), F.lit(0)),
+        "gap_before": F.coalesce(F.datediff(D, F.max(D).over(of_coupon.rangeBetween(*earlier))), F.lit(-1)),
+        "gap_after": F.coalesce(F.datediff(F.min(D).over(of_coupon.rangeBetween(*later)), D), F.lit(-1)),
+        "_new_merchant": F.when(first_of_shop, F.col(M)),
+        "_new_coupon": F.when(first_of_coupon, F.col(C)),
+        **dict(_first_last_columns([S, U, C])),
+    }, {
+        "user_merchants_fixed": F.count("_new_merchant").over(user),
+        "_merchant_sum": F.try_sum("_new_merchant").over(user),
+        "user_coupons": F.count("_new_coupon").over(user),
+    }
+
+
 def recency_family(f: DataFrame) -> DataFrame:
     """All recency features on each distinct (shopper, coupon, shop, day) of
     ``f``. Pass the feature window (the legacy definition) or the label
     window to choose the history the features describe.
 
-    Each grain is joined once: the shopper-day counts carry the before and
-    after sums, and the shopper-coupon-day counts carry the first/last and
-    gap columns. Rows without a coupon form one group per shopper here, as
+    Everything about the shopper comes from windows that share one shuffle;
+    shop totals are joined. Rows without a coupon form one group per shopper here, as
     a missing coupon is one value of the history's coupon column."""
     g = _Grains(f)
-    days = _before_after(g.ud.withColumnRenamed("user_day_receipts", "same_day")).withColumnRenamed(
-        "same_day", "user_day_receipts"
-    )
-    timing = g.ucd.select(
-        S,
-        U,
-        C,
-        D,
-        "user_coupon_day_receipts",
-        *[c.alias(n) for n, c in _first_last_columns([S, U, C]) + _gap_columns([S, U, C])],
-    )
-    out = g.base.select(S, U, M, C, D)
-    out = out.join(g.user(), [S, U], "left")
-    out = null_safe_left_join(out, g.uc, [S, U, C])
-    out = out.join(g.um, [S, U, M], "left")
-    out = out.join(days, [S, U, D], "left")
-    out = null_safe_left_join(out, timing, [S, U, C, D])
+    timing, distinct = _shopper_timing()
+    out = _with_shopper_columns(g.base, _shopper_counts() | timing).withColumns(distinct)
     out = out.join(g.shop(), [S, M], "left")
     out = null_safe_left_join(out, g.mc, [S, M, C])
     return out.select(

@@ -161,7 +161,7 @@ def user_offline_features(g: DataFrame) -> DataFrame:
     terms = F.min(F.when(F.col("threshold").isNotNull(), F.struct("threshold", "off")))
     base = g.groupBy(S, U, C, M).agg(
         terms.alias("terms"), groups.receipts().alias("_n"), groups.unused().alias("_unused"), groups.redeemed().alias("_redeemed")
-    )
+    ).repartition(S, U)
     # Totals of the shopper's pairs: all windows share one shuffle by shopper, over one row per coupon and shop.
     coupon, shop = Window.partitionBy(S, U, C), Window.partitionBy(S, U, M)
     base = base.select(
