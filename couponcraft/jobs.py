@@ -5,15 +5,18 @@ and returns a lazy DataFrame with the job's result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from couponcraft.operators import (
     coupon,
     histories,
     merchant,
+    one_hot,
     point_in_time,
     quality,
     recency,
     sketches,
+    terms_history,
     user_merchant,
     user_offline,
     user_online,
@@ -292,6 +295,19 @@ def feature_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble.table_shapes(_tables(spark, data_dir))
 
 
+def coupon_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of every coupon with the days on which they held."""
+    t = load_tables(spark, data_dir)
+    return terms_history.terms_history(t.offline, t.test)
+
+
+def user_merchant_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops where each shopper redeemed, as sparse vectors over the shops known from the first split."""
+    sets = user_offline.user_redeemed_merchants(_features(spark, data_dir))
+    first = sets.join(F.broadcast(sets.agg(F.min("split_id").alias("split_id"))), "split_id")
+    return one_hot.one_hot(sets, ["split_id", "user_id"], "merchants", one_hot.learn_vocabulary(first, "merchants"))
+
+
 def merchant_rolling_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return histories.merchant_rolling_history(t.offline, t.test)
