@@ -1,8 +1,9 @@
 """Reply trees as training conversations.
 
-Messages that answer each other form trees. Repeated self-joins walk every tree
-from its root to its leaves; each root-to-leaf path is one possible
-conversation. Paths are ranked by score and the chosen ones are formatted with
+Messages that answer each other form trees. Repeated self-joins link every message
+to those 1, 2, 4, ... places above it, and from these links come the paths
+from root to leaf, in a number of joins that grows with the logarithm of the longest;
+each path is one possible conversation. Paths are ranked by score and the chosen ones are formatted with
 a turn template whose markers cannot be forged by the text of a message.
 """
 
@@ -51,27 +52,34 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     nodes = _keyed(messages).select(
         "tree_id", "message_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
     )
-    parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
-    roots = nodes.join(parents, ["tree_id", "parent_id"], "left_anti")
-    replies = nodes.join(parents, ["tree_id", "parent_id"], "left_semi")
-    links = cut_lineage(replies.groupBy("tree_id", "parent_id").agg(F.collect_list(F.struct("message_id", "score")).alias("replies")))
-    level = roots.select("tree_id", F.array("message_id").alias("path"), F.col("message_id").alias("parent_id"), "score")
-    done = None
-    while True:
-        level = cut_lineage(level.join(links, ["tree_id", "parent_id"], "left"))
-        ended = level.where(F.col("replies").isNull()).select(
-            "tree_id", "path", (F.col("score") / F.size("path")).alias("score")
-        )
-        done = ended if done is None else done.unionByName(ended)
-        grown = level.where(F.col("replies").isNotNull())
-        if grown.isEmpty():
-            return done.withColumn("tree_id", F.col("tree_id.id"))
-        level = grown.select("tree_id", "path", F.col("score").alias("so_far"), F.inline("replies")).select(
-            "tree_id",
-            F.concat("path", F.array("message_id")).alias("path"),
-            F.col("message_id").alias("parent_id"),
-            (F.col("so_far") + F.col("score")).alias("score"),
-        )
+    nodes = cut_lineage(nodes)
+    ids = nodes.select("tree_id", F.col("message_id").alias("above"))
+    # For each message, the one that stands ``reach`` places above it.
+    higher = nodes.select("tree_id", "message_id", F.col("parent_id").alias("above")).join(ids, ["tree_id", "above"], "left_semi")
+    answered = higher.select("tree_id", F.col("above").alias("message_id"))
+    leaves = nodes.join(answered, ["tree_id", "message_id"], "left_anti")
+    steps = leaves.select("tree_id", F.col("message_id").alias("leaf"), F.col("message_id").alias("at"), F.lit(0).alias("distance"))
+    largest = nodes.groupBy("tree_id").count().agg(F.max("count").alias("n")).first()["n"] or 0
+    reach = 1
+    while not (higher := cut_lineage(higher)).isEmpty():
+        if reach >= largest:
+            # More places than the tree has messages: these hang on a circle.
+            endless = higher.select("tree_id", F.col("message_id").alias("leaf"))
+            steps = steps.join(endless, ["tree_id", "leaf"], "left_anti")
+            break
+        # The steps below ``reach`` are known; each leads to the one that is ``reach`` further.
+        further = steps.join(higher.withColumnRenamed("message_id", "at"), ["tree_id", "at"])
+        further = further.select("tree_id", "leaf", F.col("above").alias("at"), (F.col("distance") + reach).alias("distance"))
+        steps = cut_lineage(steps.unionByName(further))
+        doubled = higher.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("top"))
+        higher = higher.join(doubled, ["tree_id", "above"]).select("tree_id", "message_id", F.col("top").alias("above"))
+        reach *= 2
+    scored = steps.join(nodes.select("tree_id", F.col("message_id").alias("at"), "score"), ["tree_id", "at"])
+    # One group per path, which is one conversation.
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("distance")).alias("order"), "at", "score")))
+    paths = scored.groupBy("tree_id", "leaf").agg(ordered.alias("steps"))
+    total = F.aggregate("steps", F.lit(0.0), lambda so_far, step: so_far + step["score"])
+    return paths.select(F.col("tree_id.id").alias("tree_id"), F.col("steps.at").alias("path"), (total / F.size("steps")).alias("score"))
 
 
 def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
