@@ -1,11 +1,10 @@
 """Receipt recency: counts around each receipt, first/last receipt, gaps.
 
-Order-dependent features use window functions, but only over tables already
-aggregated to distinct days: a (shopper, day) or (shopper, coupon, day)
-partition holds at most one row per day of the split window, however many
-receipts a busy shopper has. Plain counts at coarser grains are attached by
-joining grouped grains, which adaptive execution can broadcast or split when
-one shopper or shop dominates.
+Features of a shopper use window functions, but only over rows already counted
+by shop, coupon and day, or by day alone. Their number doesn't grow with
+repeated receipts, and all windows of a table share one shuffle. Counts per shop are attached
+by joining grouped grains, which adaptive execution can broadcast or split when
+one shop dominates.
 """
 
 from __future__ import annotations
