@@ -15,6 +15,7 @@ from couponcraft.operators import (
     point_in_time,
     quality,
     recency,
+    similar_shops,
     sketches,
     terms_history,
     user_merchant,
@@ -322,6 +323,11 @@ def online_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.online_to_store(t.offline, t.online)
 
 
+def similar_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every shop, the ten shops whose buyers overlap most with its own."""
+    return similar_shops.similar_merchants(load_tables(spark, data_dir).offline)
+
+
 def point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coupon receipt with the history known before its day, so that no outcome leaks in."""
     return point_in_time.point_in_time_table(_tables(spark, data_dir).offline)
