@@ -24,7 +24,7 @@ from couponcraft.operators import (
     windows,
 )
 from couponcraft.operators.receipt_groups import window_groups
-from couponcraft.plans import assemble, drift, feature_sets, metrics, model, outputs
+from couponcraft.plans import assemble, drift, feature_sets, metrics, model, outputs, walk_forward
 from couponcraft.runtime import cut_lineage, scratch_path
 from couponcraft.sources import sinks
 from couponcraft.sources.logs import Tables, load_tables
@@ -385,6 +385,11 @@ def coupon_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.coupon_auc(_tables(spark, data_dir))
 
 
+def walk_forward_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per past month, how well a model trained on what was known by then ranks that month's receipts."""
+    return walk_forward.walk_forward_auc(_tables(spark, data_dir).offline)
+
+
 def feature_set_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled feature tables, then train from them with each feature family left out in turn."""
     folder = scratch_path(spark, "feature-tables")
