@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from couponcraft.runtime import cut_lineage
+from couponcraft.runtime import bounded_broadcast, cut_lineage
 
 MAX_COPIES = 2
 WEIGHTS = (3.0, 1.0, 2.0)
 # Documents of one source and size are numbered in this many parts at a time.
 PARTS = 64
-NEWTON_STEPS = 5
 REPAIRS = 4
 
 
@@ -66,30 +65,30 @@ def tilts(histogram: DataFrame, sources: DataFrame, tolerance: float = 1e-9) ->
     """
     means = histogram.groupBy("key").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean_size"))
     full = F.col("target") >= F.col("source_size") * (MAX_COPIES * (1 - tolerance))
-    state = sources.join(means, "key").withColumn("tilt", F.when(~full, F.lit(0.0))).withColumn("error", F.lit(1.0))
+    state = sources.join(means, "key").withColumn("tilt", F.when(~full, F.lit(0.0)))
+    state = cut_lineage(state.withColumn("error", F.lit(1.0)))
     while True:
-        for _ in range(NEWTON_STEPS):
-            relative = F.col("size") / F.col("mean_size")
-            rate = _rate(F.col("tilt"), relative)
-            words = F.col("size") * F.col("n")
-            sums = (
-                histogram.where("size > 0")
-                .join(state.where("tilt is not null"), "key")
-                .groupBy("key")
-                .agg(
-                    F.sum(words * rate).alias("value"),
-                    F.sum(words * relative * rate * (1 - rate / MAX_COPIES)).alias("slope"),
-                )
-            )
-            gap = F.col("target") - F.col("value")
-            state = (
-                state.drop("error")
-                .join(sums, "key", "left")
-                .withColumn("error", F.coalesce(F.abs(gap) / F.col("source_size"), F.lit(0.0)))
-                .withColumn("tilt", F.when(F.col("slope") > 0, F.col("tilt") + gap / F.col("slope")).otherwise(F.col("tilt")))
-                .drop("value", "slope")
+        relative = F.col("size") / F.col("mean_size")
+        rate = _rate(F.col("tilt"), relative)
+        words = F.col("size") * F.col("n")
+        sums = (
+            histogram.where("size > 0")
+            .join(bounded_broadcast(state.where("tilt is not null")), "key")
+            .groupBy("key")
+            .agg(
+                F.sum(words * rate).alias("value"),
+                F.sum(words * relative * rate * (1 - rate / MAX_COPIES)).alias("slope"),
             )
-        state = cut_lineage(state)
+        )
+        gap = F.col("target") - F.col("value")
+        # Every step reads the state twice, so its plan would double without a cut.
+        state = cut_lineage(
+            state.drop("error")
+            .join(sums, "key", "left")
+            .withColumn("error", F.coalesce(F.abs(gap) / F.col("source_size"), F.lit(0.0)))
+            .withColumn("tilt", F.when(F.col("slope") > 0, F.col("tilt") + gap / F.col("slope")).otherwise(F.col("tilt")))
+            .drop("value", "slope")
+        )
         if not state.where(F.col("error") > tolerance).limit(1).count():
             return state.drop("error")
 
@@ -114,7 +113,7 @@ def mix(sizes: DataFrame, share: float = 1.5, weights: tuple[float, ...] = WEIGH
     key = F.struct(F.col("source").isNull(), F.coalesce("source", F.lit("")))
     rows = sizes.select("doc_id", "source", "size", key.alias("key"), part.alias("part"))
     parts = cut_lineage(rows.groupBy("key", "size", "part").agg(F.count(F.lit(1)).alias("n")))
-    histogram = parts.groupBy("key", "size").agg(F.sum("n").alias("n"))
+    histogram = cut_lineage(parts.groupBy("key", "size").agg(F.sum("n").alias("n")))
     solved = tilts(histogram, sources)
 
     # Documents stand in line by size. Each takes as many copies as whole
@@ -136,8 +135,10 @@ def mix(sizes: DataFrame, share: float = 1.5, weights: tuple[float, ...] = WEIGH
     end = F.col("passed") + F.lit(0.5) + (F.col("before") + F.col("number")) * F.col("rate")
     begin = F.col("passed") + F.lit(0.5) + (F.col("before") + F.col("number") - 1) * F.col("rate")
     copies = F.when(F.col("rate").isin(1.0, float(MAX_COPIES)), F.col("rate")).otherwise(F.floor(end) - F.floor(begin))
-    taken = placed.select("doc_id", "source", "key", "size", "source_size", "target", F.least(copies, F.lit(MAX_COPIES)).cast("int").alias("copies"))
-    return _repaired(taken).drop("key")
+    place = (F.col("before") + F.col("number")).alias("place")
+    copies = F.least(copies, F.lit(MAX_COPIES)).cast("int").alias("copies")
+    taken = placed.select("doc_id", "source", "key", "size", place, "source_size", "target", copies)
+    return _repaired(taken).select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def _repaired(taken: DataFrame) -> DataFrame:
@@ -145,28 +146,31 @@ def _repaired(taken: DataFrame) -> DataFrame:
 
     In a small source a single long document can weigh more than the error
     allowed. Each pass adds or drops one copy of the document whose size comes
-    closest to the gap.
+    closest to the gap. ``size`` and ``place`` tell the rows of a source apart,
+    also those that are equal otherwise.
     """
     taken = cut_lineage(taken)
-    changes = taken.select("key", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("change")).limit(0)
+    row = ["key", "size", "place"]
+    changes = taken.select(*row, F.lit(0).alias("change")).limit(0)
     gaps = taken.groupBy("key").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
     for _ in range(REPAIRS):
         gaps = cut_lineage(gaps)
-        free = taken.join(changes.select("key", "doc_id"), ["key", "doc_id"], "left_anti").join(gaps, "key")
+        # One row per source, and one per source and pass.
+        free = taken.join(bounded_broadcast(changes), row, "left_anti").join(bounded_broadcast(gaps), "key")
         up = F.col("gap") > 0
         usable = (F.col("size") > 0) & F.when(up, F.col("copies") < MAX_COPIES).otherwise(F.col("copies") > 0)
         rest = F.abs(F.abs("gap") - F.col("size"))
         best = (
             free.where(usable & (rest < F.abs("gap")))
             .groupBy("key")
-            .agg(F.min(F.struct(rest.alias("rest"), "doc_id", "size", F.when(up, 1).otherwise(-1).alias("change"))).alias("best"))
-            .select("key", "best.doc_id", "best.size", "best.change")
+            .agg(F.min(F.struct(rest.alias("rest"), "doc_id", "size", "place", F.when(up, 1).otherwise(-1).alias("change"))).alias("best"))
+            .select("key", "best.size", "best.place", "best.change")
         )
         best = cut_lineage(best)
-        changes = changes.unionByName(best.select("key", "doc_id", "change"))
+        changes = changes.unionByName(best)
         gaps = gaps.join(best, "key", "left").select(
             "key", (F.col("gap") - F.coalesce(F.col("size") * F.col("change"), F.lit(0))).alias("gap")
         )
-    return taken.join(changes, ["key", "doc_id"], "left").withColumn(
+    return taken.join(bounded_broadcast(changes), row, "left").withColumn(
         "copies", F.col("copies") + F.coalesce("change", F.lit(0))
     ).drop("change")
