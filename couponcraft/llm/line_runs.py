@@ -8,7 +8,9 @@ grouping equal names over the whole corpus, without a global sort. Of every
 group the first copy stays and the later ones are deleted.
 
 A run counts only if it is long enough, so short lines that recur by nature
-("Yes.") stay unless they belong to a longer repeated run.
+("Yes.") stay unless they belong to a longer repeated run. Every repeated run,
+however long, is covered by the shortest ones that are long enough and begin or
+end at its lines. So doubling can stop once names reach that length.
 """
 
 from __future__ import annotations
@@ -19,9 +21,8 @@ from pyspark.sql import functions as F
 from couponcraft.llm.text import BREAK_CHARS, LAST_ID, let
 from couponcraft.runtime import cut_lineage
 
-# A run is long enough with this many characters, or with MAX_LINES lines.
-MIN_CHARS = 100
-MAX_LINES = 16
+# A run is long enough with this many characters. No line is empty, so it never needs more lines than that.
+MIN_CHARS = 20
 
 
 def _doubled(names: Column, step: int) -> Column:
@@ -40,8 +41,7 @@ def _lines_needed(sizes: Column, min_chars: int) -> Column:
         more = F.struct((state["chars"] + size).alias("chars"), (state["lines"] + 1).alias("lines"))
         return F.when(state["chars"] < min_chars, more).otherwise(state)
 
-    enough = lambda state: (state["chars"] >= min_chars) | (state["lines"] == MAX_LINES)
-    return F.aggregate(sizes, start, step, lambda state: F.when(enough(state), state["lines"]))
+    return F.aggregate(sizes, start, step, lambda state: F.when(state["chars"] >= min_chars, state["lines"]))
 
 
 def run_names(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -56,7 +56,7 @@ def run_names(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         "doc", F.transform("lines", lambda x: x["size"]).alias("sizes"), F.transform("lines", lambda x: x["id"]).alias("names_1")
     )
     levels = [1]
-    while levels[-1] < MAX_LINES:
+    while 2 * levels[-1] <= min_chars:
         step = levels[-1]
         table = table.withColumn(f"names_{2 * step}", _doubled(F.col(f"names_{step}"), step))
         levels.append(2 * step)
@@ -71,11 +71,11 @@ def run_names(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         return F.struct(name.alias("name"), first.cast("int").alias("first"), (first + size - 1).cast("int").alias("last"))
 
     def ahead(size: Column, i: Column) -> Column:
-        more = let(_lines_needed(F.slice("sizes", i + 1, MAX_LINES), min_chars), lambda n: F.when(n.isNotNull(), run(i, n)))
+        more = let(_lines_needed(F.slice("sizes", i + 1, min_chars), min_chars), lambda n: F.when(n.isNotNull(), run(i, n)))
         return F.when(size >= min_chars, run(i, F.lit(1))).otherwise(more)
 
     def behind(size: Column, i: Column) -> Column:
-        begin = F.greatest(i + 2 - MAX_LINES, F.lit(1))
+        begin = F.greatest(i + 2 - min_chars, F.lit(1))
         back = F.reverse(F.slice("sizes", begin, i + 2 - begin))
         more = let(_lines_needed(back, min_chars), lambda n: F.when(n.isNotNull(), run(i - n + 1, n)))
         return F.when(size < min_chars, more)
