@@ -7,6 +7,7 @@ import re
 import pytest
 
 from couponcraft import jobs
+from couponcraft.operators import recency
 
 BATCH = [
     "label_rows",
@@ -48,3 +49,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     for line in scans:
         cols = {re.sub(r"#\d+L?", "", c).strip() for c in re.search(r"FileScan \w+ \[([^\]]*)\]", line).group(1).split(",")}
         assert cols <= {"user_id", "coupon_id", "date_received", "date"}, cols
+
+
+def test_more_receipts_are_shared_by_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(recency, "ROWS_PER_TASK", 10)
+    plan = _plan(jobs.recency_family(spark, small_dir))
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(split_id#\d+L?, user_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert tasks and min(tasks) > 8
