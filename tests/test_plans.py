@@ -8,6 +8,8 @@ import pytest
 
 from couponcraft import jobs
 from couponcraft.operators import recency
+from couponcraft.plans import assemble
+from couponcraft.sources.logs import load_tables
 
 BATCH = [
     "label_rows",
@@ -56,3 +58,15 @@ def test_more_receipts_are_shared_by_more_tasks(spark, small_dir, monkeypatch):
     plan = _plan(jobs.recency_family(spark, small_dir))
     tasks = [int(n) for n in re.findall(r"hashpartitioning\(split_id#\d+L?, user_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
     assert tasks and min(tasks) > 8
+
+
+def test_joined_families_travel_as_single_columns(spark, small_dir, monkeypatch):
+    widths, join = [], assemble.null_safe_left_join
+
+    def measured(left, right, keys):
+        widths.append(len(left.columns))
+        return join(left, right, keys)
+
+    monkeypatch.setattr(assemble, "null_safe_left_join", measured)
+    table = assemble.feature_tables(load_tables(spark, small_dir), persist=False)
+    assert len(table.columns) > 100 and max(widths) < 25
