@@ -20,8 +20,9 @@ import re
 import zlib
 from array import array
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,8 @@ QUANTUM = 512
 SHARD_TOKENS = 2_000_000
 CACHED_WORDS = 300_000
 # A space inside a longer run of white space is split by what follows the run.
-SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
+# The pattern begins with the space itself, which is found fastest.
+SPACE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 # Latin letters up to U+024F, and all that stands between them.
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 GROUPS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+")
@@ -61,6 +63,26 @@ class ByteForms(dict):
         return self[code]
 
 
+class KnownWords(dict):
+    """The ids of each word after a space, encoded when first asked for.
+
+    Beyond ``CACHED_WORDS`` words the ones not used since the last time are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older.get(word) or self.encode(word)
+        return ids
+
+    def forget(self) -> None:
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordEncoder:
     """Token ids of texts, equal to those of the whole text, with a cache of words.
 
@@ -75,10 +97,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.forms = ByteForms(self.tokenizer)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([SPACE_RUN.pattern, *added]))
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = KnownWords(self._word)
         self.marks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -86,7 +106,9 @@ class WordEncoder:
 
     def _letters(self, text: str) -> bytes:
         """Ids of letters with at most a space before them."""
-        return array("I", [t.id for t in self.model.tokenize(text.translate(self.forms))]).tobytes()
+        # Other characters than the space stand for themselves if they take one byte.
+        form = text.replace(" ", self.forms[32]) if text.isascii() else text.translate(self.forms)
+        return array("I", [t.id for t in self.model.tokenize(form)]).tobytes()
 
     def _marks(self, text: str) -> bytes:
         """Ids of a group without letters."""
@@ -98,30 +120,32 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of a space and the word after it."""
-        if not word or JOINED.search(word):
+        plain = word.isalpha()
+        # Letters alone are joined by nothing, unless they are of another script.
+        if not (plain and word.isascii()) and (not word or JOINED.search(word)):
             return self.encode(" " + word)
-        if word.isalpha():
+        if plain:
             return self._letters(" " + word)
         first, *rest = GROUPS.findall(word)
         if first.isalpha():
-            known = self.words.get(first) or self.older.get(first)
-            if not known:
-                known = self.words[first] = self._letters(" " + first)
+            known = self.words[first]
         else:
             known = self._marks(" " + first)
         return known + b"".join([self._letters(g) if g.isalpha() else self._marks(g) for g in rest])
 
     def __call__(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers in the machine's byte order."""
-        if self.whole.search(text):
+        if SPACE_RUN.search(text) or any(token in text for token in self.added):
             return self.encode(text)
         first, *rest = text.split(" ")
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.older = {}, self.words
-        words, older = self.words, self.older
-        for word in set(rest).difference(words):
-            words[word] = older.get(word) or self._word(word)
-        return self.encode(first) + b"".join([words[word] for word in rest])
+        self.words.forget()
+        return self.encode(first) + b"".join(map(self.words.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with the words it knows for the next task of the same Python process."""
+    return WordEncoder(path)
 
 
 @dataclass
@@ -200,7 +224,7 @@ PIECE_TYPES = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")]
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     """Token ids in place of texts, each closed by the end id; small ids take two bytes each instead of four."""
-    encode = WordEncoder(tokenizer)
+    encode = word_encoder(tokenizer)
     end = np.array([END_ID], dtype="<u4").tobytes()
     for batch in batches:
         ids = [np.frombuffer(encode(text) + end, dtype="<u4") for text in batch.column("text").to_pylist()]
